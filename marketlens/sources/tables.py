@@ -7,7 +7,9 @@ be copies, so deduplicating on the projected columns plus that key gives the
 same rows as deduplicating whole rows, while reading only the columns a
 report needs.
 
-Order-keyed tables are hash-partitioned on ``order_id`` before deduplication,
+Deduplication is a plain distinct over the projected columns, which Spark
+runs as a hash aggregate with a map-side partial step. Order-keyed tables are
+hash-partitioned on ``order_id`` before deduplication,
 so the later per-order aggregates and joins reuse that partitioning instead of
 shuffling again.
 """
@@ -130,13 +132,13 @@ class MarketTables:
         if where is not None:
             df = df.filter(where(df) if callable(where) else where)
         keys = COPY_KEYS[name]
-        if keys is None:
-            return df.distinct()
-        if not keys:
+        if keys == ():
             return df
-        if keys[0] == "order_id":
+        if keys and keys[0] == "order_id":
+            # Hash-partitioning on the order key satisfies the distinct below,
+            # so the result stays partitioned for the per-order joins that follow.
             df = df.repartition("order_id")
-        return df.dropDuplicates(list(keys))
+        return df.distinct()
 
     def with_frames(self, **frames: DataFrame) -> "MarketTables":
         """A copy whose named tables come from the given frames instead of files."""
