@@ -192,3 +192,20 @@ __all__ = [
     "item_totals", "master_output", "master_table", "order_facts", "order_revenue",
     "payment_summary", "review_summary",
 ]
+
+
+def order_facts_from_master(master: DataFrame) -> DataFrame:
+    """Order facts collapsed from a stored master table's delivered rows.
+
+    Order attributes are constant within an order, so ``min`` picks them;
+    values add up and the late flag is the maximum.
+    """
+    return (master.filter(F.col("order_status") == DELIVERED).groupBy("order_id")
+            .agg(F.min("customer_id").alias("customer_id"),
+                 F.min("customer_unique_id").alias("customer_unique_id"),
+                 F.sum("order_value").alias("order_value"),
+                 F.min("avg_review_score").alias("avg_review_score"),
+                 F.min("delivery_days").alias("delivery_days"),
+                 F.min("delivery_delay_days").alias("delivery_delay_days"),
+                 F.max("is_late_delivery").alias("is_late_delivery"),
+                 F.min("customer_state").alias("customer_state")))
