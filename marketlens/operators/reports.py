@@ -25,7 +25,9 @@ from marketlens.functions.expressions import (
 from marketlens.operators.facts import item_totals, order_revenue, review_summary
 from marketlens.sources.tables import MarketTables
 
-IS_DELIVERED = F.col("order_status") == DELIVERED
+
+def _delivered() -> Column:
+    return F.col("order_status") == DELIVERED
 
 
 def _one_row_total(df: DataFrame, count_col: str, name: str = "grand_total") -> DataFrame:
@@ -56,7 +58,7 @@ def category_label(english: str = "product_category_name_english",
 def kpi_overall(t: MarketTables) -> DataFrame:
     """One row over delivered orders with items; sellers counted over all items."""
     orders = t.table("market_orders", ["order_id", "customer_id", "order_status"],
-                     where=IS_DELIVERED)
+                     where=_delivered())
     items = t.table("order_items", ["order_id", "order_item_id", "product_id", "price",
                                     "freight_value"])
     rows = items.join(orders.select("order_id", "customer_id"), "order_id", "inner")
@@ -84,7 +86,7 @@ def kpi_overall(t: MarketTables) -> DataFrame:
 
 def kpi_executive(master: DataFrame) -> DataFrame:
     """Eight measures over delivered master rows, unrounded, as metric rows."""
-    rows = master.filter(IS_DELIVERED)
+    rows = master.filter(_delivered())
     item_level = rows.agg(
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
@@ -118,7 +120,7 @@ def kpi_summary(facts: DataFrame, master: DataFrame) -> DataFrame:
         F.sum("delivery_days").alias("days_sum"),
         F.count("delivery_days").alias("days_n"),
         F.sum("is_late_delivery").alias("late"))
-    m = master.filter(IS_DELIVERED).agg(
+    m = master.filter(_delivered()).agg(
         F.countDistinct("seller_id").alias("sellers"),
         F.countDistinct("product_id").alias("products"))
     row = f.crossJoin(F.broadcast(m)).select(
@@ -157,7 +159,7 @@ def order_status_summary(orders: DataFrame) -> DataFrame:
 def monthly_trend(t: MarketTables) -> DataFrame:
     """Delivered item rows per ``yyyy-MM``: orders, price-only revenue, freight, mean price."""
     orders = t.table("market_orders", ["order_id", "order_status", "order_purchase_timestamp"],
-                     where=IS_DELIVERED).filter(F.col("order_purchase_timestamp").isNotNull())
+                     where=_delivered()).filter(F.col("order_purchase_timestamp").isNotNull())
     items = t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"])
     rows = items.join(orders, "order_id", "inner")
     return (rows.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("order_month"))
@@ -180,7 +182,7 @@ def monthly_sales(t: MarketTables) -> DataFrame:
     means. Months without sales are absent.
     """
     orders = t.table("market_orders", ["order_id", "customer_id", "order_status",
-                                       "order_purchase_timestamp"], where=IS_DELIVERED)
+                                       "order_purchase_timestamp"], where=_delivered())
     items = t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"])
     scores = review_summary(t.table("order_reviews", ["order_id", "review_score"]))
     per_order = (order_revenue(orders, items)
@@ -248,7 +250,7 @@ def top_categories(t: MarketTables, n: int = 10) -> DataFrame:
 
 def top_categories_delivered(master: DataFrame, n: int = 10) -> DataFrame:
     """Top categories by revenue with freight over delivered master rows, unrounded."""
-    return (master.filter(IS_DELIVERED)
+    return (master.filter(_delivered())
             .groupBy(category_label().alias("category"))
             .agg(F.countDistinct("order_id").alias("total_orders"),
                  F.sum("order_value").cast("double").alias("total_revenue"),
@@ -258,7 +260,7 @@ def top_categories_delivered(master: DataFrame, n: int = 10) -> DataFrame:
 
 def category_performance(master: DataFrame) -> DataFrame:
     """Per translated category: revenue, orders, units and item-weighted score."""
-    return (master.filter(IS_DELIVERED & F.col("product_category_name_english").isNotNull())
+    return (master.filter(_delivered() & F.col("product_category_name_english").isNotNull())
             .groupBy("product_category_name_english")
             .agg(F.sum("order_value").alias("revenue"),
                  F.countDistinct("order_id").alias("total_orders"),
@@ -278,7 +280,7 @@ def top_sellers(t: MarketTables, n: int = 10) -> DataFrame:
     overstates revenue of reviewed orders; the review score is an integer
     mean truncated toward zero.
     """
-    orders = t.table("market_orders", ["order_id", "order_status"], where=IS_DELIVERED)
+    orders = t.table("market_orders", ["order_id", "order_status"], where=_delivered())
     items = t.table("order_items", ["order_id", "order_item_id", "seller_id", "price"])
     sellers = t.table("sellers", ["seller_id", "seller_city", "seller_state"])
     reviews = t.table("order_reviews", ["order_id", "review_id", "review_score"])
@@ -299,7 +301,7 @@ def top_sellers(t: MarketTables, n: int = 10) -> DataFrame:
 
 def seller_performance(master: DataFrame) -> DataFrame:
     """Every seller's delivered revenue, orders, units, score, delivery days, late rate."""
-    return (master.filter(IS_DELIVERED & F.col("seller_id").isNotNull())
+    return (master.filter(_delivered() & F.col("seller_id").isNotNull())
             .groupBy("seller_id")
             .agg(F.sum("order_value").alias("revenue"),
                  F.countDistinct("order_id").alias("total_orders"),
@@ -340,7 +342,7 @@ def delivery_on_time(orders: DataFrame) -> DataFrame:
     delivered_at = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
     days = calendar_days("order_purchase_timestamp", "order_delivered_customer_date")
-    return (orders.filter(IS_DELIVERED & delivered_at.isNotNull() & estimate.isNotNull())
+    return (orders.filter(_delivered() & delivered_at.isNotNull() & estimate.isNotNull())
             .agg(F.count(F.lit(1)).alias("total_delivered"),
                  F.count_if(delivered_at <= estimate).alias("on_time"),
                  F.count_if(delivered_at > estimate).alias("late"),
@@ -359,7 +361,7 @@ def delivery_summary(orders: DataFrame) -> DataFrame:
     """
     from marketlens.operators.facts import delivery_features
     df = delivery_features(orders.filter(
-        IS_DELIVERED & F.col("order_delivered_customer_date").isNotNull()
+        _delivered() & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull()))
     row = df.agg(F.count(F.lit(1)).alias("orders"),
                  F.avg("delivery_days").alias("days"),
@@ -377,7 +379,7 @@ def state_delay(orders: DataFrame, customers: DataFrame, n: int = 15) -> DataFra
     """States by integer mean calendar-day delay against the estimate, at order grain."""
     delivered_at = F.col("order_delivered_customer_date")
     delay = calendar_days("order_estimated_delivery_date", "order_delivered_customer_date")
-    rows = (orders.filter(IS_DELIVERED & delivered_at.isNotNull())
+    rows = (orders.filter(_delivered() & delivered_at.isNotNull())
             .join(customers.select("customer_id", "customer_state"), "customer_id", "inner"))
     return (rows.groupBy("customer_state")
             .agg(F.count(F.lit(1)).alias("total_orders"),
@@ -391,7 +393,7 @@ def state_delay(orders: DataFrame, customers: DataFrame, n: int = 15) -> DataFra
 
 def state_delay_by_item(master: DataFrame, n: int = 15) -> DataFrame:
     """States by item-weighted mean floored delay; late rate as a 0..1 fraction."""
-    rows = master.filter(IS_DELIVERED & F.col("order_delivered_customer_date").isNotNull()
+    rows = master.filter(_delivered() & F.col("order_delivered_customer_date").isNotNull()
                          & F.col("order_estimated_delivery_date").isNotNull()
                          & F.col("customer_state").isNotNull())
     return (rows.groupBy("customer_state")

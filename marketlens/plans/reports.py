@@ -11,7 +11,10 @@ from marketlens.operators import facts as M
 from marketlens.operators import reports as R
 from marketlens.sources.tables import MarketTables
 
-IS_DELIVERED = F.col("order_status") == "delivered"
+
+def _delivered():
+    return F.col("order_status") == "delivered"
+
 
 ORDER_FACT_COLUMNS = ("order_id", "customer_id", "customer_unique_id", "order_value",
                       "avg_review_score", "delivery_days", "delivery_delay_days",
@@ -27,7 +30,7 @@ def _orders(t: MarketTables, *cols: str) -> DataFrame:
 
 
 def _master(t: MarketTables, *cols: str) -> DataFrame:
-    return M.master_table(t, ["order_id", "order_status", *cols], orders_where=IS_DELIVERED)
+    return M.master_table(t, ["order_id", "order_status", *cols], orders_where=_delivered())
 
 
 # -- facts ---------------------------------------------------------------
