@@ -191,7 +191,8 @@ def residual_histogram(resid: DataFrame, keys: Sequence[str], col: str = "residu
     v = F.col(col)
     guess = F.least(F.greatest(F.floor((v - F.col("lo")) / width) + 1, F.lit(1)), F.lit(bins))
     # Move across a boundary when rounding put the value on the wrong side of it.
-    fixed = (F.when(v < lower(F.col("_g")), F.col("_g") - 1)
+    fixed = (F.when(F.col("hi") <= F.col("lo"), F.col("_g"))
+             .when(v < lower(F.col("_g")), F.col("_g") - 1)
              .when((v >= upper(F.col("_g"))) & (F.col("_g") < bins), F.col("_g") + 1)
              .otherwise(F.col("_g")))
     assigned = (resid.join(rng, keys)
