@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.joins import broadcast_if_small
 from marketlens.functions.expressions import (
     DELIVERED, calendar_days, floor_days, month_start,
 )
@@ -125,8 +126,7 @@ def master_table(t: MarketTables, columns: Iterable[str] | None = None,
         items = items.join(products, "product_id", "left")
         if "product_category_name_english" in need:
             translation = t.table("category_translation")
-            # The translation table is a fixed list of categories, so broadcasting it is bounded.
-            items = items.join(F.broadcast(translation), "product_category_name", "left")
+            items = items.join(broadcast_if_small(translation), "product_category_name", "left")
     if need & _SELLER_COLS:
         sellers = t.table("sellers", ["seller_id", *sorted(_SELLER_COLS & need)])
         items = items.join(sellers, "seller_id", "left")

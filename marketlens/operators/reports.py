@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.joins import broadcast_if_small
 from marketlens.functions.expressions import (
     DELIVERED, calendar_days, cents, money_out, money_ratio, month_start,
     pct_half_up, ratio_half_up, round2, truncated_mean,
@@ -237,7 +238,7 @@ def top_categories(t: MarketTables, n: int = 10) -> DataFrame:
     products = t.table("products", ["product_id", "product_category_name"])
     translation = t.table("category_translation")
     rows = (items.join(products, "product_id", "inner")
-            .join(F.broadcast(translation), "product_category_name", "left"))
+            .join(broadcast_if_small(translation), "product_category_name", "left"))
     return (rows.groupBy(category_label().alias("category"))
             .agg(F.countDistinct("order_id").alias("total_orders"),
                  F.sum("price").alias("revenue"),
@@ -468,7 +469,7 @@ def category_reviews(t: MarketTables, threshold: int = 100) -> DataFrame:
     products = t.table("products", ["product_id", "product_category_name"])
     translation = t.table("category_translation")
     item_rows = (items.join(products, "product_id", "inner")
-                 .join(F.broadcast(translation), "product_category_name", "left")
+                 .join(broadcast_if_small(translation), "product_category_name", "left")
                  .select("order_id", category_label().alias("category")))
     pairs = (reviews.join(orders, "order_id", "left_semi")
              .join(item_rows, "order_id", "inner"))

@@ -8,10 +8,9 @@ same rows as deduplicating whole rows, while reading only the columns a
 report needs.
 
 Deduplication is a plain distinct over the projected columns, which Spark
-runs as a hash aggregate with a map-side partial step. Order-keyed tables are
-hash-partitioned on ``order_id`` before deduplication,
-so the later per-order aggregates and joins reuse that partitioning instead of
-shuffling again.
+runs as a hash aggregate with a map-side partial step followed by a shuffle
+on all projected columns. Copies are dropped before anything moves, and the
+rows of one very large order spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -131,13 +130,8 @@ class MarketTables:
         df = df.select([parse_time(c).alias(c) if c in times else F.col(c) for c in cols])
         if where is not None:
             df = df.filter(where(df) if callable(where) else where)
-        keys = COPY_KEYS[name]
-        if keys == ():
+        if COPY_KEYS[name] == ():
             return df
-        if keys and keys[0] == "order_id":
-            # Hash-partitioning on the order key satisfies the distinct below,
-            # so the result stays partitioned for the per-order joins that follow.
-            df = df.repartition("order_id")
         return df.distinct()
 
     def with_frames(self, **frames: DataFrame) -> "MarketTables":
