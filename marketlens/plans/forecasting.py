@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import DELIVERED, month_start
+from marketlens.functions.joins import broadcast_if_small
 from marketlens.operators import models as MO
 from marketlens.operators import series as S
 from marketlens.operators.facts import item_totals
+from marketlens.operators.reports import category_label
 from marketlens.sources.tables import MarketTables
 
 KEYS = ["customer_state"]
@@ -143,21 +145,27 @@ def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.holt_forecast(_split(spark, data_dir), KEYS, HORIZON)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard(split: DataFrame, keys: list[str]) -> DataFrame:
     """Naive, moving-average, Holt and AR(1) forecasts ranked by test MAPE per series."""
-    split = _split(spark, data_dir)
+    train = S.log_transform(split.filter(F.col("split") == "train").drop("split"))
     forecasts = {
-        "naive": S.naive_forecast(split, KEYS),
-        "moving_average": S.moving_average_forecast(split, KEYS),
-        "holt": MO.holt_forecast(split, KEYS, HORIZON),
-        "arima": S.ar1_forecast(_fit(split), KEYS, HORIZON).drop("forecast_log_revenue"),
+        "naive": S.naive_forecast(split, keys),
+        "moving_average": S.moving_average_forecast(split, keys),
+        "holt": MO.holt_forecast(split, keys, HORIZON),
+        "arima": S.ar1_forecast(S.ar1_fit(train, keys), keys, HORIZON)
+                  .drop("forecast_log_revenue"),
     }
     comps = None
     for name, f in forecasts.items():
-        c = S.forecast_comparison(split, f, KEYS).withColumn("model", F.lit(name))
+        c = S.forecast_comparison(split, f, keys).withColumn("model", F.lit(name))
         comps = c if comps is None else comps.unionByName(c)
-    return (S.forecast_accuracy(comps, KEYS)
-            .orderBy(*KEYS, F.asc_nulls_last("MAPE_percent"), "model"))
+    return (S.forecast_accuracy(comps, keys)
+            .orderBy(*keys, F.asc_nulls_last("MAPE_percent"), "model"))
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive, moving-average, Holt and AR(1) forecasts ranked by test MAPE per state."""
+    return leaderboard(_split(spark, data_dir), KEYS)
 
 
 def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,15 +189,58 @@ def seller_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.prepare_series(rows, ["seller_id"], "order_month", "v", START, END)
 
 
-def seller_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-three-month AR(1) revenue forecast for every seller; failed series flagged."""
-    s = seller_series(spark, data_dir).checkpoint()
-    fit = S.ar1_fit(S.log_transform(s), ["seller_id"])
-    ok = (S.ar1_forecast(fit, ["seller_id"], HORIZON)
-          .select("seller_id", F.col("period").alias("forecast_month"),
+def keyed_forecast(s: DataFrame, keys: list[str]) -> DataFrame:
+    """Next-three-month AR(1) revenue forecast per series; failed series kept and flagged."""
+    fit = S.ar1_fit(S.log_transform(s), keys)
+    ok = (S.ar1_forecast(fit, keys, HORIZON)
+          .select(*keys, F.col("period").alias("forecast_month"),
                   F.round("forecast_revenue", 2).alias("forecast_revenue"),
                   F.lit("ok").alias("status")))
     failed = fit.filter(F.col("status") == "failed").select(
-        "seller_id", F.lit(None).cast("date").alias("forecast_month"),
+        *keys, F.lit(None).cast("date").alias("forecast_month"),
         F.lit(None).cast("double").alias("forecast_revenue"), F.lit("failed").alias("status"))
     return ok.unionByName(failed)
+
+
+def seller_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-three-month AR(1) revenue forecast for every seller; failed series flagged."""
+    return keyed_forecast(seller_series(spark, data_dir).checkpoint(), ["seller_id"])
+
+
+def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four forecasts of every seller ranked by test-month MAPE.
+
+    Choosing a model per seller rather than one for all: sellers with a short
+    or intermittent history often do better with a naive or moving-average
+    forecast than with a fitted model.
+    """
+    s = seller_series(spark, data_dir).checkpoint()
+    return leaderboard(S.train_test_split(s, ["seller_id"], HORIZON), ["seller_id"])
+
+
+def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivered revenue (price + freight) per product category.
+
+    Items are labelled with the English category name, else the original
+    name, else ``Unknown``; the months span the standard range.
+    """
+    t = MarketTables(spark, data_dir)
+    orders = t.table("market_orders", ["order_id", "order_status", "order_purchase_timestamp"],
+                     where=F.col("order_status") == DELIVERED)
+    items = t.table("order_items", ["order_id", "order_item_id", "product_id", "price",
+                                    "freight_value"])
+    products = t.table("products", ["product_id", "product_category_name"])
+    translation = t.table("category_translation")
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    rows = (items.join(orders, "order_id", "inner")
+            .join(products, "product_id", "left")
+            .join(broadcast_if_small(translation), "product_category_name", "left")
+            .select(category_label().alias("category"),
+                    month_start("order_purchase_timestamp").alias("order_month"),
+                    F.when(both, F.col("price") + F.col("freight_value")).alias("v")))
+    return S.prepare_series(rows, ["category"], "order_month", "v", START, END)
+
+
+def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-three-month AR(1) revenue forecast per product category; failed series flagged."""
+    return keyed_forecast(category_series(spark, data_dir).checkpoint(), ["category"])

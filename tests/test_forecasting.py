@@ -143,3 +143,30 @@ def test_stl_parts_add_up(spark):
     for r in out:
         assert r["trend"] + r["seasonal"] + r["resid"] == pytest.approx(r["value"], abs=1e-9)
     assert max(abs(r["resid"]) for r in out) < 5
+
+
+def test_shared_leaderboard_ranks_every_series(spark, golden):
+    from marketlens.plans.forecasting import leaderboard
+
+    acc = leaderboard(S.train_test_split(golden, ["key"], 3), ["key"]).collect()
+    by_key = {}
+    for r in acc:
+        by_key.setdefault(r["key"], []).append(r["model"])
+    assert set(by_key) == {"all", "scaled"}
+    assert all(sorted(m) == ["arima", "holt", "moving_average", "naive"] for m in by_key.values())
+    assert by_key["all"][0] == "arima"
+
+
+def test_keyed_forecast_flags_short_and_constant_series(spark, golden):
+    from marketlens.plans.forecasting import keyed_forecast
+
+    extra = [("short", m, 5.0 + i) for i, m in enumerate(months(2))]
+    extra += [("flat", m, 7.0) for m in months(6)]
+    s = golden.unionByName(spark.createDataFrame(extra, "key string, period date, value double"))
+    rows = keyed_forecast(s, ["key"]).collect()
+    status = {}
+    for r in rows:
+        status.setdefault(r["key"], []).append(r["status"])
+    assert status["all"] == ["ok"] * 3 and status["scaled"] == ["ok"] * 3
+    assert status["short"] == ["failed"] and status["flat"] == ["failed"]
+    assert all(r["forecast_revenue"] is None for r in rows if r["status"] == "failed")
