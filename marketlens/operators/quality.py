@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,3 +143,63 @@ def order_violations(orders_text: DataFrame, customers: DataFrame) -> DataFrame:
     ]
     reasons = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return rows.withColumn("reasons", reasons).drop("_cid", "_known")
+
+
+# Bounding box of the marketplace's country (Brazil), in degrees: its extreme
+# points are about 5.27 N, 33.75 S, 73.99 W and 34.79 W.
+COUNTRY_BOUNDS = {"lat_min": -33.75, "lat_max": 5.27, "lng_min": -73.99, "lng_max": -34.79}
+
+# Accented lower-case letters of Portuguese place names and their plain letters.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
+PLAIN = "aaaaaeeeeiiiiooooouuuuc"
+
+
+def city_key(city: Column) -> Column:
+    """City text folded for comparison: lower case, no accents, single spaces."""
+    c = F.lower(F.trim(city))
+    return F.translate(F.regexp_replace(c, r"\s+", " "), ACCENTED, PLAIN)
+
+
+def geolocation_profile(geo: DataFrame, bounds: dict[str, float] | None = None) -> DataFrame:
+    """Per postal prefix: repeats, city spellings and coordinates outside the country.
+
+    The table maps each prefix to many points. A prefix is clean when its rows
+    agree on one city and state and every point lies inside the country.
+    ``top_city`` is the most frequent folded spelling (ties to the smaller
+    text) and ``center_lat`` / ``center_lng`` average the distinct in-bounds
+    points, the values a cleaned lookup keeps per prefix.
+
+    Every step aggregates partially before its shuffle, and exact repeats are
+    removed by a distinct on whole rows, so a prefix holding most of the rows
+    is combined map-side rather than collected into one task.
+    """
+    b = {**COUNTRY_BOUNDS, **(bounds or {})}
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    inside = (lat.between(b["lat_min"], b["lat_max"]) & lng.between(b["lng_min"], b["lng_max"]))
+    prefix = "geolocation_zip_code_prefix"
+    base = geo.withColumns({"_city": city_key(F.col("geolocation_city")),
+                            "_out": F.when(inside, 0).otherwise(1)})
+    per_prefix = base.groupBy(prefix).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("geolocation_city").alias("city_spellings"),
+        F.count_distinct("_city").alias("city_names"),
+        F.count_distinct("geolocation_state").alias("states"),
+        F.sum("_out").cast("bigint").alias("out_of_bounds_rows"))
+    top = (base.filter(F.col("_city").isNotNull())
+           .groupBy(prefix, "_city").agg(F.count(F.lit(1)).alias("_n"))
+           .groupBy(prefix)
+           .agg(F.min_by("_city", F.struct((-F.col("_n")).alias("n"), F.col("_city").alias("c")))
+                .alias("top_city")))
+    points = (geo.distinct().groupBy(prefix).agg(
+        F.count(F.lit(1)).alias("_distinct"),
+        F.avg(F.when(inside, lat)).alias("center_lat"),
+        F.avg(F.when(inside, lng)).alias("center_lng")))
+    # Null-safe joins keep the rows whose prefix is missing as one group.
+    points = points.withColumnRenamed(prefix, "_pp")
+    top = top.withColumnRenamed(prefix, "_tp")
+    return (per_prefix.join(points, per_prefix[prefix].eqNullSafe(points["_pp"]), "inner")
+            .join(top, per_prefix[prefix].eqNullSafe(top["_tp"]), "left")
+            .select(prefix, "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
+                    "city_spellings", "city_names", "top_city", "states",
+                    "out_of_bounds_rows", "center_lat", "center_lng")
+            .orderBy(F.asc_nulls_first(prefix)))

@@ -85,3 +85,8 @@ def quarantine_orders(t: MarketTables, out_dir: str) -> DataFrame:
 
 def quarantine_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_orders(MarketTables(spark, data_dir), job_dir(spark, "order_quarantine"))
+
+
+def geolocation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning profile of the postal-prefix coordinates, one row per prefix."""
+    return Q.geolocation_profile(MarketTables(spark, data_dir).raw("geolocation"))

@@ -182,3 +182,23 @@ def test_accuracy_skips_zero_actuals(spark):
 def test_unparseable_time_is_null(spark):
     t = frames(spark, market_orders=[order("o1", bought="not a date")])
     assert t.table("market_orders").first()["order_purchase_timestamp"] is None
+
+
+def test_geolocation_profile(spark):
+    # Made-up prefixes and points: one exact repeat, two spellings of one city,
+    # a point far outside the country, and a row whose prefix is missing.
+    def geo(prefix, lat, lng, city, state="AA"):
+        return {"geolocation_zip_code_prefix": prefix, "geolocation_lat": lat,
+                "geolocation_lng": lng, "geolocation_city": city, "geolocation_state": state}
+
+    rows = [geo(1000, -10.0, -40.0, "São Paulo"), geo(1000, -10.0, -40.0, "São Paulo"),
+            geo(1000, -12.0, -42.0, "sao  paulo"), geo(1000, 40.0, -40.0, "rio", "BB"),
+            geo(None, -5.0, -50.0, "x")]
+    t = frames(spark, geolocation=rows)
+    got = {r["geolocation_zip_code_prefix"]: r
+           for r in Q.geolocation_profile(t.raw("geolocation")).collect()}
+    p = got[1000]
+    assert (p["rows"], p["repeated_rows"], p["city_spellings"], p["city_names"]) == (4, 1, 3, 2)
+    assert (p["top_city"], p["states"], p["out_of_bounds_rows"]) == ("sao paulo", 2, 1)
+    assert (p["center_lat"], p["center_lng"]) == (-11.0, -41.0)
+    assert got[None]["rows"] == 1 and got[None]["top_city"] == "x"

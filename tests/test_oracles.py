@@ -32,6 +32,7 @@ JOBS = {
     "duplicate_key_counts": pq.duplicate_key_counts,
     "category_reviews": pr.category_reviews,
     "top_sellers": pr.top_sellers,
+    "geolocation_profile": pq.geolocation_profile,
 }
 
 TABLES = ("market_orders", "order_items", "order_payments", "order_reviews", "customers",
