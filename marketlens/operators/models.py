@@ -26,11 +26,27 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     seconds of CPU, so size-based coalescing would pack every group into a
     single task. An explicit partition count is kept as is, and the grouping
     that follows reuses this partitioning without another shuffle.
+
+    Spark drops this repartition when the frame is already hash-partitioned
+    on the same keys by a shuffle of its own (a window over the keys, say),
+    and adaptive execution may then merge that shuffle into one partition.
+    Spreading the series where they are first read (``spread_series``)
+    avoids it: the windows and fits downstream reuse that partitioning.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     return df.repartition(n, *keys)
 
 
+def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Checkpoint a keyed series frame and spread it by key, one partition per core.
+
+    The checkpoint cuts the lineage back to the raw tables, so a lost
+    executor recomputes only series, and the spread partitioning carries
+    through the per-series windows into the grouped fits.
+    """
+    return spread(series.checkpoint(), keys)
+
+
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 

@@ -234,13 +234,18 @@ def moving_average_forecast(split: DataFrame, keys: Sequence[str], window: int =
 
 
 def forecast_comparison(split: DataFrame, forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Test-month actuals beside forecasts, with error = actual − forecast."""
+    """Test-month actuals beside forecasts, with error = actual − forecast.
+
+    A ``model`` column on ``forecast`` is kept, so the forecasts of several
+    models can be lined up with the actuals in one join.
+    """
     actual = split.filter(F.col("split") == "test").select(
         *keys, "period", F.col("value").alias("actual_revenue"))
+    model = ["model"] if "model" in forecast.columns else []
     err = F.col("actual_revenue") - F.col("forecast_revenue")
-    return (actual.join(forecast.select(*keys, "period", "forecast_revenue"),
+    return (actual.join(forecast.select(*keys, "period", *model, "forecast_revenue"),
                         [*keys, "period"], "inner")
-            .select(*keys, "period", "actual_revenue", "forecast_revenue",
+            .select(*keys, "period", *model, "actual_revenue", "forecast_revenue",
                     err.alias("forecast_error"), F.abs(err).alias("absolute_error")))
 
 

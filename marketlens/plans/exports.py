@@ -99,7 +99,7 @@ def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     every output reads them.
     """
     keys = FP.KEYS
-    series = FP.state_series(spark, data_dir).checkpoint()
+    series = MO.spread_series(FP.state_series(spark, data_dir), keys)
     split = S.train_test_split(series, keys, FP.HORIZON).checkpoint()
     train_log = S.log_transform(split.filter(F.col("split") == "train").drop("split"))
     fit = S.ar1_fit(train_log, keys).checkpoint()
@@ -111,12 +111,7 @@ def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         "holt": MO.holt_forecast(split, keys, FP.HORIZON),
         "arima": arima.drop("forecast_log_revenue"),
     }
-    comps = None
-    for name, f in forecasts.items():
-        c = S.forecast_comparison(split, f, keys).withColumn("model", F.lit(name))
-        comps = c if comps is None else comps.unionByName(c)
-    board = (S.forecast_accuracy(comps, keys)
-             .orderBy(*keys, F.asc_nulls_last("MAPE_percent"), "model"))
+    board = FP.rank_forecasts(split, forecasts, keys)
     whole_fit = S.ar1_fit(S.log_transform(series), keys)
     future = (S.ar1_forecast(whole_fit, keys, FP.HORIZON)
               .select(*keys, F.col("period").alias("forecast_month"), "forecast_log_revenue",

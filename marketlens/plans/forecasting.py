@@ -9,6 +9,8 @@ lineage with a reliable checkpoint in the shared folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_series(spark, data_dir).checkpoint()
+    return MO.spread_series(state_series(spark, data_dir), KEYS)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +157,17 @@ def leaderboard(split: DataFrame, keys: list[str]) -> DataFrame:
         "arima": S.ar1_forecast(S.ar1_fit(train, keys), keys, HORIZON)
                   .drop("forecast_log_revenue"),
     }
-    comps = None
-    for name, f in forecasts.items():
-        c = S.forecast_comparison(split, f, keys).withColumn("model", F.lit(name))
-        comps = c if comps is None else comps.unionByName(c)
-    return (S.forecast_accuracy(comps, keys)
+    return rank_forecasts(split, forecasts, keys)
+
+
+def rank_forecasts(split: DataFrame, forecasts: dict[str, DataFrame],
+                   keys: list[str]) -> DataFrame:
+    """Accuracy of each named forecast per series, best test MAPE first."""
+    # All forecasts meet the actuals in one join instead of one join per model.
+    stacked = reduce(DataFrame.unionByName, [
+        f.select(*keys, "period", F.lit(name).alias("model"), "forecast_revenue")
+        for name, f in forecasts.items()])
+    return (S.forecast_accuracy(S.forecast_comparison(split, stacked, keys), keys)
             .orderBy(*keys, F.asc_nulls_last("MAPE_percent"), "model"))
 
 
@@ -204,7 +212,8 @@ def keyed_forecast(s: DataFrame, keys: list[str]) -> DataFrame:
 
 def seller_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-three-month AR(1) revenue forecast for every seller; failed series flagged."""
-    return keyed_forecast(seller_series(spark, data_dir).checkpoint(), ["seller_id"])
+    return keyed_forecast(MO.spread_series(seller_series(spark, data_dir), ["seller_id"]),
+                          ["seller_id"])
 
 
 def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +223,7 @@ def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     or intermittent history often do better with a naive or moving-average
     forecast than with a fitted model.
     """
-    s = seller_series(spark, data_dir).checkpoint()
+    s = MO.spread_series(seller_series(spark, data_dir), ["seller_id"])
     return leaderboard(S.train_test_split(s, ["seller_id"], HORIZON), ["seller_id"])
 
 
@@ -243,4 +252,5 @@ def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-three-month AR(1) revenue forecast per product category; failed series flagged."""
-    return keyed_forecast(category_series(spark, data_dir).checkpoint(), ["category"])
+    return keyed_forecast(MO.spread_series(category_series(spark, data_dir), ["category"]),
+                          ["category"])
