@@ -170,3 +170,17 @@ def test_keyed_forecast_flags_short_and_constant_series(spark, golden):
     assert status["all"] == ["ok"] * 3 and status["scaled"] == ["ok"] * 3
     assert status["short"] == ["failed"] and status["flat"] == ["failed"]
     assert all(r["forecast_revenue"] is None for r in rows if r["status"] == "failed")
+
+
+def test_spread_series_keeps_fits_on_every_core(spark, golden):
+    # Many small keyed series: without the spread at the source, the
+    # train/test window's shuffle is merged into one partition and every
+    # grouped fit runs in a single task.
+    rows = [(f"k{i}", m, v * (1 + i / 10)) for i in range(40)
+            for m, v in zip(months(len(GOLDEN)), GOLDEN)]
+    s = spark.createDataFrame(rows, "key string, period date, value double")
+    split = S.train_test_split(MO.spread_series(s, ["key"]), ["key"], 3)
+    holt = MO.holt_forecast(split, ["key"], 3)
+    used = holt.select(F.spark_partition_id().alias("pid")).distinct().count()
+    assert used > 1 or spark.sparkContext.defaultParallelism == 1
+    assert holt.count() == 40 * 3
