@@ -9,10 +9,14 @@ one that takes it, and closes the fullest when a new one would be too many.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +29,97 @@ OPEN_SEQUENCES = 1024
 #: Tokens that one packing task gets: what stays open at its end is then a small part.
 TOKENS_PER_TASK = 50_000_000
 END_OF_TEXT = 0
+#: Words whose ids a task keeps at hand; beyond that it starts afresh.
+KEPT_WORDS = 600_000
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                 end_id: int = END_OF_TEXT) -> DataFrame:
-    """Pieces ``doc_id, piece, start, length, ids`` of every document.
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class WordIds(dict):
+    """Token ids of words, as bytes of unsigned 32-bit numbers, worked out when first asked for.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids. Each document ends in
-    ``end_id``; an empty or null text is that id alone. The tokenizer file is
-    read here and sent along, so executors need no copy of it.
+    It serves tokenizers that drop white space and split text into runs of
+    letters, digits or marks, so that a text's ids are those of its words in
+    turn. Plain Latin words go straight to the vocabulary's merges, which
+    saves most of the time; any other word takes the tokenizer's full path.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = f.read()
 
-    def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(spec)
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = tokenizer.encode(text, add_special_tokens=False).ids if text else []
-                ids = np.array([*ids, end_id], dtype="<u4")
-                for piece, start in enumerate(range(0, len(ids), sequence_tokens)):
-                    part = ids[start:start + sequence_tokens]
-                    rows.append((doc_id, piece, start, len(part), part.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+        super().__init__()
+        self._tokenizer = Tokenizer.from_str(spec)
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
+
+    def _of_letters(self, word: str) -> bytes | None:
+        low = unicodedata.normalize("NFC", word).lower()
+        if not low.isalpha() or max(low) > "\u024f":
+            return None
+        tokens = self._merge(low if low.isascii() else low.encode().decode("latin-1").translate(self._letters))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        parts = _LETTERS_THEN_MARKS.fullmatch(text)
+        ids = None
+        if parts and parts[2]:
+            ids = self[parts[1].encode()] + self[parts[2].encode()]
+        elif parts:
+            ids = self._of_letters(text)
+        if ids is None:
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: bytes | None) -> bytes:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split())) if text else b""
 
-    return docs.select("doc_id", "text").mapInPandas(tokenize, _PIECES)
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                 end_id: int = END_OF_TEXT, digest: bool = False) -> DataFrame:
+    """Pieces ``doc_id, piece, start, length, ids`` of every document.
+
+    ``ids`` holds little-endian unsigned 32-bit token ids; with ``digest`` their
+    CRC-32 comes instead, as ``ids_crc32``. Each document ends in ``end_id``; an
+    empty or null text is that id alone. The tokenizer file is read here and
+    sent along, so executors need no copy of it.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = f.read()
+    last, step = np.array([end_id], "<u4").tobytes(), 4 * sequence_tokens
+    ids_field = ("ids_crc32", pa.int64(), "bigint") if digest else ("ids", pa.binary(), "binary")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = WordIds(spec)
+        for batch in batches:
+            rows, pieces, starts, lengths, ids = [], [], [], [], []
+            for row, text in enumerate(batch["text"].cast(pa.large_binary())):
+                tokens = ids_of.of_text(text.as_py()) + last
+                for piece, start in enumerate(range(0, len(tokens), step)):
+                    part = tokens[start:start + step]
+                    rows.append(row)
+                    pieces.append(piece)
+                    starts.append(start // 4)
+                    lengths.append(len(part) // 4)
+                    ids.append(zlib.crc32(part) if digest else part)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, ids_field[1])],
+                ["doc_id", "piece", "start", "length", ids_field[0]])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        tokenize, f"doc_id {id_type}, piece int, start bigint, length bigint, {ids_field[0]} {ids_field[2]}")
 
 
 class OpenSequences:
@@ -126,7 +190,5 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a digest of its ids."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file)
-    digests = checkpointed(pieces.select("doc_id", "piece", "start", "length",
-                                         F.crc32("ids").alias("ids_crc32")))
-    return pack(digests)
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, digest=True)
+    return pack(checkpointed(pieces))
