@@ -187,8 +187,15 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
     return dealt.mapInPandas(place, schema)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_file: str, digest: bool = False) -> DataFrame:
+    """Every piece of ``docs`` with its ids, or their digest, and its place in a sequence.
+
+    Repeated rows are packed as often as they come. An empty table gives no rows.
+    """
+    return pack(checkpointed(token_pieces(docs, tokenizer_file, digest=digest)))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a digest of its ids."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, digest=True)
-    return pack(checkpointed(pieces))
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, digest=True)

@@ -142,7 +142,8 @@ KINDS = (
      _whole("email")),
     ("access_key", re.compile(r"(?<=\bAKIA)[0-9A-Z]{16}\b|(?<=password=)\w{6,}|(?<=token = \")\w{16,}(?=\")"),
      "", _whole("key")),
-    ("card", re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.A), "", _card),
+    ("card", re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
+                        r"(?![\w-])", re.A), "", _card),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), "", _address),
     ("date", re.compile(r"(?<![\w/.-])(?:\d{4}([-/])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-])", re.A), "",
      _date),
