@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted layout for time text in the raw exports.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 DELIVERED = "delivered"
 SECONDS_PER_DAY = 86400
@@ -53,7 +53,7 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 def cents(money: Column | str) -> Column:
     """Exact integer cents of a two-place decimal amount."""
-    return (_c(money) * F.lit(100)).cast("bigint")
+    return F.round(_c(money) * F.lit(100)).cast("bigint")
 
 
 def ratio_half_up(num: Column, den: Column, digits: int = 2) -> Column:

@@ -157,7 +157,7 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def approx_monthly_buyers(orders: DataFrame, customers: DataFrame,
-                          rsd: float = 0.02) -> DataFrame:
+                          rsd: float = 0.01) -> DataFrame:
     """Approximate distinct persons (HyperLogLog++) and exact orders per month."""
     rows = _person_orders(orders.filter((F.col("order_status") == DELIVERED)
                                         & F.col("order_purchase_timestamp").isNotNull()),

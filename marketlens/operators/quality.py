@@ -81,12 +81,12 @@ def duplicate_key_counts(t: MarketTables) -> DataFrame:
     """Rows beyond the first per key value, NULLs equal; NULL when the column is absent."""
     frames = []
     for label, table, col in KEY_CHECKS:
-        df = t.raw(table)
-        stored = df.columns if table in t._frames else t.spark.read.parquet(t.location(table)).columns
+        stored = t._frames[table].columns if table in t._frames else t.spark.read.parquet(t.location(table)).columns
         if col not in stored:
             frames.append(t.spark.range(1).select(F.lit(label).alias("key_column"),
                                                   F.lit(None).cast("bigint").alias("duplicate_count")))
             continue
+        df = t._frames[table] if table in t._frames else t.spark.read.parquet(t.location(table))
         distinct_values = F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
         frames.append(df.agg((F.count(F.lit(1)) - distinct_values).alias("duplicate_count"))
                       .select(F.lit(label).alias("key_column"),

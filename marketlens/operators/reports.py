@@ -98,7 +98,7 @@ def kpi_executive(master: DataFrame) -> DataFrame:
     order_level = (rows.groupBy("order_id")
                    .agg(F.sum("order_value").alias("value"),
                         F.min("avg_review_score").alias("score"))
-                   .agg(F.avg("value").alias("aov"), F.avg("score").alias("score")))
+                   .agg(F.avg(F.col("value").cast("double")).alias("aov"), F.avg("score").alias("score")))
     return _metric_rows(item_level.crossJoin(F.broadcast(order_level)), [
         ("Total delivered orders", "orders"),
         ("Total unique customers", "customers"),

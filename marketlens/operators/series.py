@@ -88,13 +88,14 @@ def autocorrelations(s: DataFrame, keys: Sequence[str], col: str = "value",
     """
     w = Window.partitionBy(*keys)
     wo = w.orderBy(order)
-    d = s.select(*keys, order, (F.col(col) - F.avg(col).over(w)).alias("_d"))
-    d = d.select(*keys, "_d", *[F.lag("_d", k).over(wo).alias(f"_l{k}")
+    d = s.select(*keys, order, F.col(col).alias("_v"), (F.col(col) - F.avg(col).over(w)).alias("_d"))
+    d = d.select(*keys, "_v", "_d", *[F.lag("_d", k).over(wo).alias(f"_l{k}")
                                 for k in range(1, max_lag + 1)])
     agg = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_d") * F.col("_d")).alias("_den"),
+        (F.min("_v") < F.max("_v")).alias("_varies"),
         *[F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, max_lag + 1)])
-    den = F.when(F.col("_den") > 0, F.col("_den"))
+    den = F.when(F.col("_varies") & (F.col("_den") > 0), F.col("_den"))
     r = F.array(F.when(den.isNotNull(), F.lit(1.0)),
                 *[F.coalesce(F.col(f"_s{k}"), F.lit(0.0)) / den for k in range(1, max_lag + 1)])
     return agg.select(*keys, "n", r.alias("r"))
@@ -162,7 +163,7 @@ def ljung_box(resid: DataFrame, keys: Sequence[str], col: str = "residual",
     n = F.col("n")
     rows = []
     for h in lags:
-        q = n * (n + 2) * sum((F.col("r")[k] * F.col("r")[k] / (n - k) for k in range(1, h + 1)),
+        q = n * (n + 2) * sum((F.try_divide(F.col("r")[k] * F.col("r")[k], n - k) for k in range(1, h + 1)),
                               F.lit(0.0))
         rows.append(F.struct(F.lit(h).alias("lag"), q.alias("lb_stat"),
                              chi2_upper_tail(q, h).alias("lb_pvalue")))

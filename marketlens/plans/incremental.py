@@ -1,13 +1,11 @@
 """Incremental refresh of the stored master table.
 
-New order, item, payment and review rows arrive in batches. Each batch is
-appended to a raw landing table, the orders it touches are rebuilt whole
-from everything landed so far, and a new master version replaces exactly
-those orders. Versions are written as separate folders and a version only
-counts once its write has committed, so a restart resumes after the last
-committed batch without losing or double counting rows. Because changed
-orders are rebuilt from all of their rows, the final table equals a full
-rebuild whatever the batch boundaries.
+The raw order tables grow and their rows arrive late, so the stored master is
+brought up to date from whatever the tables hold now. Each order's raw rows
+are summed up in a fingerprint that is stored with its master rows. Orders
+whose fingerprint is new or has changed are rebuilt whole; all others stay.
+Nothing depends on the order of files or rows. A refresh that was stopped is
+repaired by the next one, because orders it lost have no fingerprint there.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,91 +22,55 @@ from marketlens.session import job_dir
 from marketlens.sources.tables import MarketTables
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
+#: Parts of the stored master, by a hash of the order; a refresh rewrites only those with changed orders.
+PARTS = 64
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        df = spark.read.parquet(f"{root}/master")
-    except Exception as e:  # no version has been written yet
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return []
-        raise
-    return sorted(r[0] for r in df.select("version").distinct().collect())
-
+def order_fingerprints(t: MarketTables) -> DataFrame:
+    """``order_id`` and ``fingerprint`` of each order's distinct raw rows, whatever their order."""
+    rows = [df.select("order_id", F.xxhash64(F.lit(name), *df.columns).alias("_row"))
+            for name in ORDER_TABLES for df in [t.raw(name)]]
+    orders = t.raw("market_orders").select("order_id").distinct()
+    return (reduce(DataFrame.union, rows).distinct().groupBy("order_id")
+            .agg(F.bit_xor("_row").alias("fingerprint")).join(orders, "order_id", "left_semi"))
 
-def refresh_master(t: MarketTables, batches: list[dict[str, DataFrame]], root: str) -> DataFrame:
-    """Merge each batch of new raw rows into the stored master; return the final master.
 
-    ``batches`` is a list of {table name: new raw rows}. Batch ``i`` is
-    skipped when master version ``i`` has already been committed, which
-    makes a rerun after a stop resume where it left off.
-    """
-    spark = t.spark
-    done = set(_committed_versions(spark, root))
-    for i, batch in enumerate(batches):
-        if i in done:
-            continue
-        for name in ORDER_TABLES:
-            if name in batch:
-                (batch[name].withColumn("batch", F.lit(i)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-                 .parquet(f"{root}/raw/{name}"))
-        landed = {}
-        for name in ORDER_TABLES:
-            try:
-                landed[name] = (spark.read.parquet(f"{root}/raw/{name}")
-                                .filter(F.col("batch") <= i).drop("batch"))
-            except Exception as e:  # nothing of this table has landed yet
-                if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                    raise
-                landed[name] = spark.createDataFrame([], t.raw(name).schema)
-        changed = reduce(DataFrame.union, [
-            df.select("order_id") for name, df in batch.items() if name in ORDER_TABLES]).distinct()
-        subset = {name: df.join(changed, "order_id", "left_semi") for name, df in landed.items()}
-        rebuilt = M.master_table(t.with_frames(**subset))
-        if i > 0:
-            prior = (spark.read.parquet(f"{root}/master").filter(F.col("version") == i - 1)
-                     .drop("version"))
-            kept = prior.join(changed, "order_id", "left_anti")
-            merged = kept.unionByName(rebuilt)
-        else:
-            merged = rebuilt
-        (merged.withColumn("version", F.lit(i)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version")
-         .parquet(f"{root}/master"))
-        done.add(i)
-    last = max(done)
-    return (spark.read.parquet(f"{root}/master").filter(F.col("version") == last)
-            .drop("version"))
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:  # nothing has been written yet
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def split_in_stored_order(df: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut a table into ``parts`` consecutive runs of rows in stored order.
+def refresh_master(t: MarketTables, root: str, parts: int = PARTS) -> DataFrame:
+    """Bring the master table under ``root`` up to date with the raw tables and return it.
 
-    Positions come from ``monotonically_increasing_id`` on the scan; the cut
-    points are approximate quantiles of those positions (a few numbers sent
-    to the driver). The rows are written to the landing table before use, so
-    later scans do not depend on recomputing the positions.
+    Changes in customers, products and sellers alone don't cause an order to be
+    rebuilt. ``parts`` must stay the same for one ``root``.
     """
-    pos = df.withColumn("_pos", F.monotonically_increasing_id())
-    cuts = pos.approxQuantile("_pos", [k / parts for k in range(1, parts)], 0.001)
-    bounds = [None, *cuts, None]
-    out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_pos") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("_pos") < hi)
-        out.append(pos.filter(cond).drop("_pos"))
-    return out
+    spark, path = t.spark, f"{root}/master"
+    part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int")
+    now, stored = order_fingerprints(t), _stored(spark, path)
+    known = now.limit(0) if stored is None else stored.select("order_id", "fingerprint").distinct()
+    changed = now.join(known, ["order_id", "fingerprint"], "left_anti").checkpoint()
+    if changed.isEmpty() and stored is not None:
+        return stored.drop("fingerprint", "part")
+    subset = {name: t.raw(name).join(changed.select("order_id"), "order_id", "left_semi") for name in ORDER_TABLES}
+    rebuilt = M.master_table(t.with_frames(**subset)).join(changed, "order_id").withColumn("part", part)
+    if stored is not None:
+        touched = changed.select(part.alias("part")).distinct()  # at most ``parts`` rows
+        kept = (stored.join(F.broadcast(touched), "part", "left_semi")
+                .join(changed.select("order_id"), "order_id", "left_anti"))
+        # These parts are replaced while they are read, so what stays is set aside first.
+        rebuilt = rebuilt.unionByName(kept.select(*rebuilt.columns)).checkpoint()
+    (rebuilt.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(path))
+    return spark.read.parquet(path).drop("fingerprint", "part")
 
 
 def refresh_master_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed each order table to the stored master in three batches, in stored order."""
-    t = MarketTables(spark, data_dir)
-    parts = 3
-    pieces = {name: split_in_stored_order(t.raw(name), parts) for name in ORDER_TABLES}
-    batches = [{name: pieces[name][k] for name in ORDER_TABLES} for k in range(parts)]
+    """Refresh the stored master of a dataset folder and return it."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return M.master_output(refresh_master(t, batches, job_dir(spark, f"master_refresh/{tag}")))
+    return M.master_output(refresh_master(MarketTables(spark, data_dir), job_dir(spark, f"master_refresh/{tag}")))

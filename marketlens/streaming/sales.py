@@ -57,13 +57,14 @@ def read_stream(spark: SparkSession, folder: str, table: str, files: str | None
                 files_per_batch: int = 1) -> DataFrame:
     """The files of ``table`` in ``folder`` as a stream of rows, in file order.
 
-    ``files`` is a glob on file names, by default ``<table>.parquet``; new
-    files matching it are picked up as they land, a few per micro-batch.
+    ``files`` is a glob on names of files in ``folder``. By default the table is
+    ``<table>.parquet``, one file or a folder of them. New files are picked up
+    as they land, a few per micro-batch.
     """
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", files or f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if files is None:
+        return stream.parquet(f"{folder}/{table}.parquet")
+    return stream.option("pathGlobFilter", files).parquet(folder)
 
 
 def order_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:

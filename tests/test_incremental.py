@@ -9,8 +9,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import parse_time
 from marketlens.operators import facts as M
+from marketlens.operators.series import acf
 from marketlens.plans import incremental as I
 from marketlens.plans import reports as pr
 from marketlens.sources.tables import MarketTables
@@ -61,13 +64,34 @@ def test_streams_survive_restart_and_match_batch(spark, odd):
           pr.order_status_summary(spark, odd))
 
 
-@pytest.mark.parametrize("parts", [2, 5])
-def test_incremental_master_equals_rebuild(spark, odd, parts):
-    t = MarketTables(spark, odd)
-    pieces = {n: I.split_in_stored_order(t.raw(n), parts) for n in I.ORDER_TABLES}
-    batches = [{n: pieces[n][k] for n in I.ORDER_TABLES} for k in range(parts)]
+def test_streams_read_tables_stored_as_folders(spark, odd):
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{land}/market_orders.parquet")
+    table = pq.read_table(f"{odd}/market_orders.parquet")
+    for k in range(3):
+        pq.write_table(table.slice(k * 100, 100 if k < 2 else None), f"{land}/market_orders.parquet/part-{k}.parquet")
+    ST.run_status_counts(spark, land, f"{land}/state")
+    _same(ST.status_counts_view(ST.latest_snapshot(spark, f"{land}/state")), pr.order_status_summary(spark, odd))
+
+
+def test_master_refresh_takes_up_new_rows(spark, odd):
+    whole = MarketTables(spark, odd)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Stop after the first batch, then resume with all of them.
-    I.refresh_master(t, batches[:1], root)
-    got = I.refresh_master(t, batches, root)
-    _same(got, M.master_table(t))
+    # At first a third of the rows of every order table is missing.
+    early = {n: whole.raw(n).where(F.pmod(F.crc32(F.concat_ws("|", *whole.raw(n).columns)), F.lit(3)) > 0)
+             for n in I.ORDER_TABLES}
+    _same(I.refresh_master(whole.with_frames(**early), root, 4), M.master_table(whole.with_frames(**early)))
+    _same(I.refresh_master(whole, root, 4), M.master_table(whole))
+    # Another split of the same rows changes nothing.
+    dealt = {n: whole.raw(n).repartition(7) for n in I.ORDER_TABLES}
+    _same(I.refresh_master(whole.with_frames(**dealt), root, 4), M.master_table(whole))
+
+
+def test_time_text_with_a_line_break_is_no_time(spark):
+    rows = spark.createDataFrame([("2021-01-01 00:00:00",), ("2021-01-01 00:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_time("t")).collect()] == [False, True]
+
+
+def test_constant_series_has_no_autocorrelation(spark):
+    rows = spark.createDataFrame([("a", i, 7.3) for i in range(12)], "k string, period int, value double")
+    assert all(r.acf is None for r in acf(rows, ["k"]).collect())
