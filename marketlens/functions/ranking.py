@@ -1,23 +1,26 @@
-"""Exact global ranks and equal-count tiles without a single-partition window.
-
-``ntile(k) OVER (ORDER BY x)`` makes Spark move every row into one task. Here
-the ordering key is a struct that ends in a unique id, so it is a total
-order. A bounded sample fixes split points on that key; they are frozen into
-the plan as literals, so every use of the frame sees the same buckets. Each
-bucket is ranked by its own window task, and the counts of earlier buckets
-(one small row per bucket) turn local ranks into global ranks. Ties on the
-metric are split by id, so even a key value shared by most rows is spread
-over many buckets.
+"""Exact equal-count tiles over all rows without a single-partition window.
+
+``ntile(k) OVER (ORDER BY x)`` makes Spark move every row into one task. A
+tile is known as soon as the last key of each tile is, so the keys alone are
+sorted by Spark's range-partitioned sort, the few keys at the tile ends are
+looked up by position, and every row is compared with them. The sort key ends
+in a unique id, so a metric value shared by most rows still spreads over many
+partitions and ties are split by id.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: ``monotonically_increasing_id`` numbers a partition's rows in these low bits, the partition above.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -42,76 +45,43 @@ def _key(specs: Sequence[SortSpec], id_col: str) -> Column:
     return F.struct(*parts)
 
 
-def _bucket_expr(key: Column, bounds: list, key_type) -> Column:
-    """Number of split points strictly below ``key``, as a balanced comparison tree."""
-    lits = [F.lit(None).cast(key_type) if b is None else _struct_lit(b, key_type)
-            for b in bounds]
-
-    def tree(lo: int, hi: int) -> Column:
-        # Buckets lo..hi; compare with the split point between the halves.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= lits[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
-def _struct_lit(row, key_type) -> Column:
-    fields = key_type.fields
+def _literal(row: Row, key_type: T.StructType) -> Column:
     return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name)
-                      for i, f in enumerate(fields)])
+                      for i, f in enumerate(key_type.fields)])
 
 
-def global_rank(df: DataFrame, specs: Sequence[SortSpec], id_col: str,
-                rank_col: str = "rank", rows_per_bucket: int = 2_000_000,
-                max_buckets: int = 512, total: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the total order ``specs`` then ``id_col``.
+def keys_at(keys: DataFrame, positions: Sequence[int]) -> list[Row]:
+    """The values at the given 1-based positions of a one-column frame in ascending order.
 
-    ``id_col`` must be unique. The sample sent to the driver is bounded by
-    about 20 rows per bucket, whatever the data size.
+    The sorted column is checkpointed, so partitions and their rows stay put.
+    The driver sees one count per partition and the values asked for.
+    """
+    (name,) = keys.columns
+    placed = keys.orderBy(name).checkpoint().withColumn("_at", F.monotonically_increasing_id())
+    counts = (placed.groupBy(F.shiftright("_at", _ROW_BITS).alias("part"))
+              .agg(F.count(F.lit(1)).alias("rows")).orderBy("part").collect())
+    wanted, before = set(), 0
+    for part, rows in counts:
+        wanted |= {(part << _ROW_BITS) + p - before - 1 for p in positions if before < p <= before + rows}
+        before += rows
+    if not wanted:
+        return []
+    return [r[0] for r in placed.filter(F.col("_at").isin(*wanted)).orderBy("_at").collect()]
+
+
+def exact_ntile(df: DataFrame, orders: Mapping[str, Sequence[SortSpec]], id_col: str,
+                tiles: int) -> DataFrame:
+    """Add, per entry of ``orders``, a column equal to ``ntile(tiles)`` over that order.
+
+    ``id_col`` must be unique; it decides ties. The first ``n mod tiles`` tiles
+    hold one row more than the others.
     """
-    n = df.count() if total is None else total
-    keyed = df.withColumn("_rk", _key(specs, id_col))
-    key_type = keyed.schema["_rk"].dataType
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if buckets > 1:
-        fraction = min(1.0, 20.0 * buckets / max(n, 1))
-        # Sorted by Spark so the split points follow the same ordering as the ranks.
-        sample = [r[0] for r in keyed.select("_rk").sample(False, fraction, seed=17)
-                  .orderBy("_rk").collect()]
-        step = len(sample) / buckets
-        bounds = [sample[int(step * i)] for i in range(1, buckets)] if sample else []
-        bounds = [b for j, b in enumerate(bounds) if j == 0 or b != bounds[j - 1]]
-    else:
-        bounds = []
-    keyed = keyed.withColumn("_b", _bucket_expr(F.col("_rk"), bounds, key_type)
-                             if bounds else F.lit(0))
-    # One row per bucket: bounded by max_buckets, so the offsets are broadcast.
-    offsets = (keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
-               .withColumn("_off", F.coalesce(F.sum("_c").over(
-                   Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("_c"))
-    local = F.row_number().over(Window.partitionBy("_b").orderBy("_rk"))
-    return (keyed.join(F.broadcast(offsets), "_b")
-            .withColumn(rank_col, (F.col("_off") + local).cast("bigint"))
-            .drop("_rk", "_b", "_off"))
-
-
-def tile_of_rank(rank: Column, n: Column | int, tiles: int) -> Column:
-    """NTILE bucket of a 1-based rank: the first ``n mod tiles`` tiles hold one extra row."""
-    n = F.lit(n) if isinstance(n, int) else n
-    q = F.floor(n / tiles)
-    m = n - q * tiles
-    big = m * (q + 1)
-    first = F.floor((rank - 1) / (q + 1)) + 1
-    rest = m + F.floor(F.try_divide(rank - 1 - big, q)) + 1
-    return F.when(rank <= big, first).otherwise(rest).cast("int")
-
-
-def exact_ntile(df: DataFrame, specs: Sequence[SortSpec], id_col: str, tiles: int,
-                out: str, total: int | None = None, **kw) -> DataFrame:
-    """Add ``out`` = ``ntile(tiles)`` over the order ``specs`` then ``id_col``."""
-    n = df.count() if total is None else total
-    ranked = global_rank(df, specs, id_col, rank_col="_rank", total=n, **kw)
-    return ranked.withColumn(out, tile_of_rank(F.col("_rank"), n, tiles)).drop("_rank")
+    n = df.count()
+    ends = [t * (n // tiles) + min(t, n % tiles) for t in range(1, tiles)]
+    columns = {}
+    for name, specs in orders.items():
+        keys = df.select(_key(specs, id_col).alias("key"))
+        key_type = keys.schema["key"].dataType
+        past = [(_key(specs, id_col) > _literal(end, key_type)).cast("int") for end in keys_at(keys, ends)]
+        columns[name] = reduce(add, past, F.lit(1)).cast("int")
+    return df.withColumns(columns)

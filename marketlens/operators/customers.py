@@ -77,6 +77,42 @@ def new_vs_returning(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("order_month")))
 
 
+def cohort_retention(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buying of each month's first-time buyers in that month and every later one.
+
+    Over delivered, dated orders of known accounts. A cohort has a row for
+    every month up to the last one with any such order, also where none of
+    its persons bought.
+    """
+    dated = orders.filter((F.col("order_status") == DELIVERED)
+                          & F.col("order_purchase_timestamp").isNotNull())
+    per_order = (dated.join(item_totals(items).select("order_id", "order_value"), "order_id", "left")
+                 .select("customer_id", "order_value",
+                         month_start("order_purchase_timestamp").alias("month")))
+    active = (_person_orders(per_order, customers).groupBy("customer_unique_id", "month")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("revenue")))
+    # A person has one row per month here, so this window is small.
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    found = (active.withColumn("cohort_month", first)
+             .groupBy("cohort_month", since.alias("months_since"))
+             .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("total_orders"),
+                  F.sum("revenue").alias("revenue")))
+    # From here on there are only months by months. A cohort is whole in its first month.
+    last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy())
+    grid = (found.withColumn("_last", last).filter(F.col("months_since") == 0)
+            .select("cohort_month", F.col("active_customers").alias("cohort_size"),
+                    F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int")))
+                    .alias("months_since")))
+    active_n = F.coalesce("active_customers", F.lit(0))
+    return (grid.join(found, ["cohort_month", "months_since"], "left")
+            .select("cohort_month", "months_since", "cohort_size", active_n.alias("active_customers"),
+                    pct_half_up(active_n, F.col("cohort_size")).alias("retention_pct"),
+                    F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+                    F.coalesce(money_out(F.col("revenue")), F.lit(0.0)).alias("total_revenue"))
+            .orderBy("cohort_month", "months_since"))
+
+
 def rfm_metrics(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person.
 
@@ -100,33 +136,29 @@ def rfm_metrics(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Da
                     F.round("monetary_value", 2).alias("monetary_value")))
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5, **rank_options) -> DataFrame:
+def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Equal-count tiles 1..tiles (5 best): recency descending, the others ascending.
 
     Ties are decided by ``customer_unique_id``; NULL metrics rank lowest.
-    All persons are ranked together, exactly, without a single-task window.
+    All persons are ranked together, exactly. ``metrics`` is read once per
+    score and once for the result, so callers pass a stored or checkpointed frame.
     """
-    n = metrics.count()
-    out = metrics
-    for col, desc, name in (("recency_days", True, "recency_score"),
-                            ("frequency", False, "frequency_score"),
-                            ("monetary_value", False, "monetary_score")):
-        out = exact_ntile(out, [SortSpec(col, desc)], "customer_unique_id", tiles, name,
-                          total=n, **rank_options)
-    return out
+    return exact_ntile(metrics, {
+        "recency_score": [SortSpec("recency_days", descending=True)],
+        "frequency_score": [SortSpec("frequency")],
+        "monetary_score": [SortSpec("monetary_value")]}, "customer_unique_id", tiles)
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:
-    """Total score R+F+M and the first matching named segment."""
+    """Total score R+F+M and the first matching named segment, in no special order."""
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), "Best Customers")
                .when((r >= 4) & (f >= 3), "Loyal Customers")
                .when((r <= 2) & (f >= 3), "At Risk")
                .when((r >= 4) & (f <= 2), "New Customers")
                .otherwise("Others"))
-    return (scores.withColumns({"rfm_total_score": (r + f + m).cast("int"),
-                                "customer_segment": segment})
-            .orderBy(F.desc("rfm_total_score"), "customer_unique_id"))
+    return scores.withColumns({"rfm_total_score": (r + f + m).cast("int"),
+                               "customer_segment": segment})
 
 
 def rfm_segment_counts(segments: DataFrame) -> DataFrame:

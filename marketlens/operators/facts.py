@@ -2,8 +2,8 @@
 master table with calendar and delivery features, and order-grain facts.
 
 All per-order work is keyed on ``order_id``; the deduplicated inputs are
-already hash-partitioned on it, so the order-grain joins run without another
-shuffle. Dimension joins happen on the narrowest side that carries their key:
+hash-partitioned on it, so joins between them run without another shuffle
+unless a customer join comes first. Dimension joins happen on the narrowest side that carries their key:
 customers at order grain, products and sellers at item grain.
 """
 

@@ -190,10 +190,13 @@ def geolocation_profile(geo: DataFrame, bounds: dict[str, float] | None = None)
            .groupBy(prefix)
            .agg(F.min_by("_city", F.struct((-F.col("_n")).alias("n"), F.col("_city").alias("c")))
                 .alias("top_city")))
-    points = (geo.distinct().groupBy(prefix).agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.avg(F.when(inside, lat)).alias("center_lat"),
-        F.avg(F.when(inside, lng)).alias("center_lng")))
+    # Copies go first, then spellings: a point counts once in the centre however its city is written.
+    points = (geo.distinct().groupBy(prefix, "geolocation_lat", "geolocation_lng")
+              .agg(F.count(F.lit(1)).alias("_rows"))
+              .groupBy(prefix).agg(
+                  F.sum("_rows").alias("_distinct"),
+                  F.avg(F.when(inside, lat)).alias("center_lat"),
+                  F.avg(F.when(inside, lng)).alias("center_lng")))
     # Null-safe joins keep the rows whose prefix is missing as one group.
     points = points.withColumnRenamed(prefix, "_pp")
     top = top.withColumnRenamed(prefix, "_tp")

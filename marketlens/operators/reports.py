@@ -75,8 +75,8 @@ def kpi_overall(t: MarketTables) -> DataFrame:
         F.sum("order_value").alias("revenue"),
         F.count("order_value").alias("valued"),
         F.avg("avg_review_score").alias("score"))
-    sellers = (t.table("order_items", ["order_id", "order_item_id", "seller_id"])
-               .agg(F.countDistinct("seller_id").alias("total_sellers")))
+    # Repeated rows don't change a distinct count, so the stored rows will do.
+    sellers = t.raw("order_items").agg(F.countDistinct("seller_id").alias("total_sellers"))
     return (counts.crossJoin(F.broadcast(sellers)).crossJoin(F.broadcast(money))
             .select("total_orders", "total_customers", "total_sellers", "total_products",
                     "total_items_sold",
@@ -279,20 +279,24 @@ def top_sellers(t: MarketTables, n: int = 10) -> DataFrame:
 
     An item counts once per review of its order (once if unreviewed), which
     overstates revenue of reviewed orders; the review score is an integer
-    mean truncated toward zero.
+    mean truncated toward zero. Reviews are counted per order first and
+    multiplied in, so no item-review pairs are made.
     """
     orders = t.table("market_orders", ["order_id", "order_status"], where=_delivered())
     items = t.table("order_items", ["order_id", "order_item_id", "seller_id", "price"])
     sellers = t.table("sellers", ["seller_id", "seller_city", "seller_state"])
     reviews = t.table("order_reviews", ["order_id", "review_id", "review_score"])
+    per_order = reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("decimal(10,0)").alias("times"),
+        F.sum("review_score").alias("scores"), F.count("review_score").alias("scored"))
     rows = (items.join(orders.select("order_id"), "order_id", "inner")
-            .join(reviews, "order_id", "left")
+            .join(per_order, "order_id", "left")
             .join(sellers, "seller_id", "inner"))
     return (rows.groupBy("seller_id", "seller_city", "seller_state")
             .agg(F.countDistinct("order_id").alias("total_orders"),
-                 F.sum("price").alias("revenue"),
-                 F.sum("review_score").alias("score_sum"),
-                 F.count("review_score").alias("score_n"))
+                 F.sum(F.col("price") * F.coalesce("times", F.lit(1))).alias("revenue"),
+                 F.sum("scores").alias("score_sum"),
+                 F.coalesce(F.sum("scored"), F.lit(0)).alias("score_n"))
             .select("seller_id", "seller_city", "seller_state", "total_orders",
                     money_out(F.col("revenue")).alias("total_revenue"),
                     truncated_mean(F.col("score_sum"), F.col("score_n"))
@@ -462,7 +466,11 @@ def review_score_summary(reviews: DataFrame) -> DataFrame:
 
 
 def category_reviews(t: MarketTables, threshold: int = 100) -> DataFrame:
-    """Review statistics per category over review-and-item pairs of known orders."""
+    """Review statistics per category over review-and-item pairs of known orders.
+
+    The pairs are counted, not made: reviews are summed per order and items
+    per order and category, and the sums are multiplied.
+    """
     orders = t.table("market_orders", ["order_id"])
     reviews = t.table("order_reviews", ["order_id", "review_id", "review_score"])
     items = t.table("order_items", ["order_id", "order_item_id", "product_id"])
@@ -470,16 +478,21 @@ def category_reviews(t: MarketTables, threshold: int = 100) -> DataFrame:
     translation = t.table("category_translation")
     item_rows = (items.join(products, "product_id", "inner")
                  .join(broadcast_if_small(translation), "product_category_name", "left")
-                 .select("order_id", category_label().alias("category")))
-    pairs = (reviews.join(orders, "order_id", "left_semi")
-             .join(item_rows, "order_id", "inner"))
-    score = F.col("review_score")
-    return (pairs.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("total_reviews"),
-                 F.avg(score.cast("double")).alias("score"),
-                 F.count_if(score == 5).alias("five_star"),
-                 F.count_if(score == 1).alias("one_star"))
+                 .groupBy("order_id", category_label().alias("category"))
+                 .agg(F.count(F.lit(1)).alias("items")))
+    score, items_n = F.col("review_score"), F.col("items")
+    per_order = (reviews.join(orders, "order_id", "left_semi").groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.count(score).alias("scored"),
+                      F.coalesce(F.sum(score), F.lit(0)).alias("scores"),
+                      F.count_if(score == 5).alias("five"), F.count_if(score == 1).alias("one")))
+    return (per_order.join(item_rows, "order_id", "inner").groupBy("category")
+            .agg(F.sum(F.col("rows") * items_n).alias("total_reviews"),
+                 F.sum(F.col("scores") * items_n).alias("scores"),
+                 F.sum(F.col("scored") * items_n).alias("scored"),
+                 F.sum(F.col("five") * items_n).alias("five_star"),
+                 F.sum(F.col("one") * items_n).alias("one_star"))
             .filter(F.col("total_reviews") > threshold)
-            .select("category", "total_reviews", round2(F.col("score")).alias("avg_score"),
+            .select("category", "total_reviews",
+                    round2(F.try_divide("scores", "scored")).alias("avg_score"),
                     "five_star", "one_star")
             .orderBy(F.desc_nulls_last("avg_score"), "category"))

@@ -33,30 +33,49 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.new_vs_returning(orders, customers)
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t, orders, customers = _inputs(spark, data_dir)
     items = t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"])
-    df = C.rfm_metrics(orders, items, customers)
-    return df.withColumn("monetary_value", F.col("monetary_value").cast("double"))
+    return C.rfm_metrics(orders, items, customers)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     # The metrics are ranked three times; a reliable checkpoint in the shared
     # folder keeps each ranking from recomputing the joins behind them.
-    metrics = rfm_metrics(spark, data_dir).checkpoint()
-    return C.rfm_scores(metrics)
+    return C.rfm_segments(C.rfm_scores(_metrics(spark, data_dir).checkpoint()))
+
+
+def _value_as_double(df: DataFrame) -> DataFrame:
+    """Money stays decimal through every sum and turns double only in the result."""
+    return df.withColumn("monetary_value", F.col("monetary_value").cast("double"))
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _value_as_double(_metrics(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _value_as_double(C.rfm_scores(_metrics(spark, data_dir).checkpoint()))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rfm_segments(rfm_scores(spark, data_dir))
+    return (_value_as_double(_segments(spark, data_dir))
+            .orderBy(F.desc("rfm_total_score"), "customer_unique_id"))
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rfm_segment_counts(rfm_segments(spark, data_dir))
+    return C.rfm_segment_counts(_segments(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rfm_segment_summary(rfm_segments(spark, data_dir))
+    return C.rfm_segment_summary(_segments(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time buyers buy again in the months after."""
+    t, orders, customers = _inputs(spark, data_dir)
+    items = t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"])
+    return C.cohort_retention(orders, items, customers)
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

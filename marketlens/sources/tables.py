@@ -7,10 +7,10 @@ be copies, so deduplicating on the projected columns plus that key gives the
 same rows as deduplicating whole rows, while reading only the columns a
 report needs.
 
-Deduplication is a plain distinct over the projected columns, which Spark
-runs as a hash aggregate with a map-side partial step followed by a shuffle
-on all projected columns. Copies are dropped before anything moves, and the
-rows of one very large order spread over many tasks instead of one.
+Tables keyed by order are partitioned on ``order_id`` before their distinct.
+Copies share that key, so the distinct needs no shuffle of its own, and the
+per-order aggregates and joins that follow reuse the same partitioning: each
+order table moves once.
 """
 
 from __future__ import annotations
@@ -132,6 +132,8 @@ class MarketTables:
             df = df.filter(where(df) if callable(where) else where)
         if COPY_KEYS[name] == ():
             return df
+        if "order_id" in key:
+            df = df.repartition("order_id")
         return df.distinct()
 
     def with_frames(self, **frames: DataFrame) -> "MarketTables":

@@ -137,7 +137,7 @@ def test_equal_frequency_tiles_follow_id(spark):
     metrics = spark.createDataFrame([(f"id{k}", 10, 1, 1.0) for k in range(7)],
                                     "customer_unique_id string, recency_days int, frequency long, "
                                     "monetary_value double")
-    scores = C.rfm_scores(metrics, rows_per_bucket=2)
+    scores = C.rfm_scores(metrics.repartition(3))
     got = [r["frequency_score"] for r in scores.orderBy("customer_unique_id").collect()]
     assert got == [1, 1, 2, 2, 3, 4, 5]
 
