@@ -19,13 +19,15 @@ from pyspark.sql import types as T
 from marketlens.operators import numerics as N
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition on the group keys into one partition per core.
+def spread(df: DataFrame, keys: Sequence[str], per_task: int = 16) -> DataFrame:
+    """Hash-partition on the group keys, about ``per_task`` groups to a partition.
 
     A series is a few hundred bytes but its fit takes milliseconds to
     seconds of CPU, so size-based coalescing would pack every group into a
-    single task. An explicit partition count is kept as is, and the grouping
-    that follows reuses this partitioning without another shuffle.
+    single task. The partition count follows the number of groups, not the
+    cores at hand when the plan is made: a cluster may add executors later.
+    An explicit partition count is kept as is, and the grouping that follows
+    reuses this partitioning without another shuffle.
 
     Spark drops this repartition when the frame is already hash-partitioned
     on the same keys by a shuffle of its own (a window over the keys, say),
@@ -33,12 +35,14 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spreading the series where they are first read (``spread_series``)
     avoids it: the windows and fits downstream reuse that partitioning.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(n, *keys)
+    if not keys:
+        return df
+    groups = df.select(*keys).distinct().count()
+    return df.repartition(max(1, -(-groups // per_task)), *keys)
 
 
 def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Checkpoint a keyed series frame and spread it by key, one partition per core.
+    """Checkpoint a keyed series frame and spread it by key.
 
     The checkpoint cuts the lineage back to the raw tables, so a lost
     executor recomputes only series, and the spread partitioning carries
@@ -55,42 +59,69 @@ def _schema(df: DataFrame, keys: Sequence[str], fields: list[T.StructField]) ->
     return T.StructType(_key_fields(df, keys) + fields)
 
 
-def arma_grid(train: DataFrame, keys: Sequence[str], max_p: int = 3, max_q: int = 3,
+MODEL_FIELDS = ("p int, d int, q int, mean double, ar array<double>, ma array<double>, sigma2 double, "
+                "loglik double, aic double, bic double, n int, status string")
+
+
+def arma_fits(train: DataFrame, keys: Sequence[str], orders: Sequence[tuple[int, int]],
               col: str = "value") -> DataFrame:
-    """Fit ARMA(p, 0, q) for every p, q up to the maxima except (0, 0), scored by AIC and BIC.
+    """Fit ARMA(p, 0, q) with mean for every given (p, q), one row per series and order.
 
-    ``train`` holds the (log-scale) training values. The order grid is a
-    fixed small list broadcast to every series; each (series, order) pair is
-    fitted by its own group. Failed fits keep a row with status 'failed'.
+    ``train`` holds the (log-scale) training values. The orders are a short
+    list joined to every series; each (series, order) pair is fitted by its
+    own group. ``status`` is 'ok', 'not converged' when the search for the
+    best likelihood ran out of steps, or 'failed' (constant or too short),
+    which leaves everything but the order and ``n`` NULL.
     """
     keys = list(keys)
-    spark = train.sparkSession
-    orders = [(p, q) for p in range(max_p + 1) for q in range(max_q + 1) if p or q]
-    grid = spark.createDataFrame(orders, "p int, q int")
-    rows = train.select(*keys, "period", F.col(col).alias("x")).crossJoin(F.broadcast(grid))
-    out = _schema(train, keys, [
-        T.StructField("p", T.IntegerType()), T.StructField("d", T.IntegerType()),
-        T.StructField("q", T.IntegerType()), T.StructField("order", T.StringType()),
-        T.StructField("AIC", T.DoubleType()), T.StructField("BIC", T.DoubleType()),
-        T.StructField("status", T.StringType())])
+    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in orders])
+    rows = (train.select(*keys, "period", F.col(col).alias("x"), F.explode(grid).alias("_o"))
+            .select(*keys, "period", "x", "_o.p", "_o.q"))
+    out = _schema(train, keys, T.StructType.fromDDL(MODEL_FIELDS).fields)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
         x = pdf["x"].to_numpy(dtype=float)
         res = None
-        if len(x) > p + q + 2 and np.all(np.isfinite(x)) and np.ptp(x) > 0:
-            try:
-                res = N.arma_fit(x, p, q)
-            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                res = None
+        if len(x) >= max(3, 2 * (p + q) + 1) and np.all(np.isfinite(x)) and np.ptp(x) > 0:
+            res = N.arma_fit(x, p, q)
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(p=p, d=0, q=q, order=f"({p},0,{q})",
-                   AIC=res["aic"] if res else None, BIC=res["bic"] if res else None,
-                   status="ok" if res else "failed")
-        return pd.DataFrame([row])
+        row.update(p=p, d=0, q=q, n=len(x), status="failed")
+        for name in ("mean", "ar", "ma", "sigma2", "loglik", "aic", "bic"):
+            row[name] = res[name] if res else None
+        if res:
+            row["status"] = "ok" if res["converged"] else "not converged"
+        return pd.DataFrame([row])[[f.name for f in out.fields]]
+
+    return spread(rows, [*keys, "p", "q"], per_task=4).groupBy(*keys, "p", "q").applyInPandas(fit, out)
+
+
+def arma_orders(max_p: int = 3, max_q: int = 3) -> list[tuple[int, int]]:
+    """Every (p, q) up to the maxima except (0, 0)."""
+    return [(p, q) for p in range(max_p + 1) for q in range(max_q + 1) if p or q]
 
-    return spread(rows, [*keys, "p", "q"]).groupBy(*keys, "p", "q").applyInPandas(fit, out)
+
+def arma_grid(train: DataFrame, keys: Sequence[str], max_p: int = 3, max_q: int = 3,
+              col: str = "value") -> DataFrame:
+    """AIC and BIC of every ARMA order up to the maxima; failed fits keep a row."""
+    order = F.concat(F.lit("("), "p", F.lit(",0,"), "q", F.lit(")"))
+    return arma_fits(train, keys, arma_orders(max_p, max_q), col).select(
+        *keys, "p", "d", "q", order.alias("order"), F.col("aic").alias("AIC"),
+        F.col("bic").alias("BIC"), "status")
+
+
+def best_arma(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The whole model with the lowest AIC per series (ties to the smaller p, then q).
+
+    A series without any fit keeps a row with status 'failed' and its length.
+    """
+    names = [c for c in fits.columns if c not in (*keys, "n", "status")]
+    usable = F.col("status") == "ok"
+    best = F.min_by(F.when(usable, F.struct(*names)), F.when(usable, F.struct("aic", "p", "q")))
+    return (fits.groupBy(*keys).agg(best.alias("b"), F.max("n").alias("n"))
+            .select(*keys, *[f"b.{c}" for c in names], "n",
+                    F.when(F.col("b").isNull(), "failed").otherwise("ok").alias("status")))
 
 
 def arma_select(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,35 +133,6 @@ def arma_select(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "b.p", "b.d", "b.q", "b.order", "b.AIC", "b.BIC"))
 
 
-def arma_fit_forecast(train: DataFrame, keys: Sequence[str], p: int, q: int, h: int = 3,
-                      col: str = "value") -> DataFrame:
-    """Fit one ARMA order per series and forecast ``h`` months after its last period."""
-    keys = list(keys)
-    out = _schema(train, keys, [
-        T.StructField("period", T.DateType()), T.StructField("forecast_log_revenue", T.DoubleType()),
-        T.StructField("forecast_revenue", T.DoubleType())])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        x = pdf[col].to_numpy(dtype=float)
-        if len(x) <= p + q + 2 or np.ptp(x) == 0:
-            return pd.DataFrame(columns=[f.name for f in out.fields])
-        fit = N.arma_fit(x, p, q)
-        if fit is None:
-            return pd.DataFrame(columns=[f.name for f in out.fields])
-        f = N.arma_forecast(x, fit, h)
-        last = pd.Timestamp(pdf["period"].iloc[-1])
-        rows = []
-        for k in range(h):
-            row = {kk: pdf[kk].iloc[0] for kk in keys}
-            row.update(period=(last + pd.DateOffset(months=k + 1)).date(),
-                       forecast_log_revenue=float(f[k]), forecast_revenue=float(np.expm1(f[k])))
-            rows.append(row)
-        return pd.DataFrame(rows)
-
-    return spread(train, keys).groupBy(*keys).applyInPandas(run, out)
-
-
 def holt_forecast(split: DataFrame, keys: Sequence[str], h: int = 3) -> DataFrame:
     """Holt's additive trend fitted on raw training values, forecast over the test months."""
     keys = list(keys)

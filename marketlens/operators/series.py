@@ -4,7 +4,8 @@ autocorrelation, partial autocorrelation, Ljung-Box, residual histograms,
 baseline forecasts, a native AR(1) fit and accuracy scores.
 
 A series frame is long: ``(*keys, period date, value double)``. Every
-function takes ``keys`` and works on any number of series at once; nothing
+function takes ``keys`` and works on any number of series at once, or with no
+keys on a single one, such as the total of all sales; nothing
 is collected to the driver. Per-series windows hold one series each, and a
 monthly series is short, so no window task grows with the number of series.
 """
@@ -22,6 +23,12 @@ from marketlens.functions.expressions import erfc
 MAX_LAG = 8
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                how: str = "inner") -> DataFrame:
+    """Join on the series keys; without keys ``right`` is the single series' one row."""
+    return left.join(right, list(keys), how) if keys else left.crossJoin(right)
+
+
 def month_range(spark, start: str, end: str) -> DataFrame:
     """Every first-of-month date from ``start`` to ``end`` inclusive, one row each."""
     return spark.range(1).select(F.explode(F.sequence(
@@ -108,8 +115,24 @@ def default_lags(n: Column) -> Column:
 
 def acf(s: DataFrame, keys: Sequence[str], log: bool = True) -> DataFrame:
     """Autocorrelation with Bartlett's band for lags 0..L of each series."""
-    base = log_transform(s) if log else s
-    ac = autocorrelations(base, keys).withColumn("L", default_lags(F.col("n")))
+    return _correlogram(autocorrelations(log_transform(s) if log else s, keys), keys,
+                        default_lags(F.col("n")))
+
+
+def residual_acf(resid: DataFrame, keys: Sequence[str], col: str = "residual") -> DataFrame:
+    """Autocorrelation of model residuals for lags 0..min(8, n div 2), with its band.
+
+    A well-fitted model leaves nearly all of it inside the band. Residuals
+    that are all equal have no autocorrelation: both columns are NULL.
+    """
+    lags = F.least(F.lit(MAX_LAG), F.floor(F.col("n") / 2)).cast("int")
+    out = _correlogram(autocorrelations(resid, keys, col=col), keys, lags)
+    return out.withColumn("band", F.when(F.col("acf").isNotNull(), F.col("band")))
+
+
+def _correlogram(ac: DataFrame, keys: Sequence[str], lags: Column) -> DataFrame:
+    """One row per lag from 0 to ``lags`` with Bartlett's band from lag 1 on."""
+    ac = ac.withColumn("L", lags)
     band = F.lit(1.96) * F.sqrt((F.lit(1.0) + F.lit(2.0) * F.aggregate(
         F.slice("r", 2, F.greatest(F.col("lag") - 1, F.lit(0))), F.lit(0.0),
         lambda a, x: a + x * x)) / F.col("n"))
@@ -196,7 +219,7 @@ def residual_histogram(resid: DataFrame, keys: Sequence[str], col: str = "residu
              .when(v < lower(F.col("_g")), F.col("_g") - 1)
              .when((v >= upper(F.col("_g"))) & (F.col("_g") < bins), F.col("_g") + 1)
              .otherwise(F.col("_g")))
-    assigned = (resid.join(rng, keys)
+    assigned = (join_series(resid, rng, keys)
                 .withColumn("_g", F.when(F.col("hi") > F.col("lo"), guess).otherwise(F.lit(1)))
                 .withColumn("bin", fixed.cast("int"))
                 .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count")))
@@ -220,7 +243,7 @@ def naive_forecast(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each series' last training value over its test months."""
     last = (split.filter(F.col("split") == "train").groupBy(*keys)
             .agg(F.max_by("value", "period").alias("forecast_revenue")))
-    return _test_periods(split, keys).join(last, list(keys), "inner").select(
+    return join_series(_test_periods(split, keys), last, keys).select(
         *keys, "period", "forecast_revenue")
 
 
@@ -230,7 +253,7 @@ def moving_average_forecast(split: DataFrame, keys: Sequence[str], window: int =
     mean = (split.filter(F.col("split") == "train").withColumn("_p", pos)
             .filter(F.col("_p") <= window).groupBy(*keys)
             .agg(F.avg("value").alias("forecast_revenue")))
-    return _test_periods(split, keys).join(mean, list(keys), "inner").select(
+    return join_series(_test_periods(split, keys), mean, keys).select(
         *keys, "period", "forecast_revenue")
 
 
@@ -299,28 +322,27 @@ def ar1_fit(s: DataFrame, keys: Sequence[str], col: str = "value") -> DataFrame:
     """Exact Gaussian maximum-likelihood AR(1) with mean, per series.
 
     The likelihood needs only per-series sums, so φ is found by a
-    coarse-to-fine grid (steps 1e-3, 1e-5, 1e-7) evaluated as column
-    expressions: each series is one row joined to a fixed-size broadcast
-    grid. A series shorter than 3 points or constant gets status 'failed'.
+    coarse-to-fine grid (steps 1e-3, 1e-5, 1e-7) searched inside one array
+    expression per step: a series stays a single row throughout. A series
+    shorter than 3 points or constant gets status 'failed'.
     """
     keys = list(keys)
-    spark = s.sparkSession
     stats = _ar1_stats(s, keys, col)
     ok = (F.col("n") >= 3) & (F.col("sd") > 1e-12)
     good = stats.filter(ok)
     bound = 1 - 1e-7
     best = good.withColumn("phi", F.lit(0.0))
+
+    def scored(step: float):
+        def score(k: Column) -> Column:
+            phi = F.greatest(F.least(F.col("phi") + k * F.lit(step), F.lit(bound)), F.lit(-bound))
+            ll = _ar1_terms(phi)[2]
+            return F.struct(F.when(~F.isnan(ll), ll).alias("ll"), phi.alias("phi"))
+        return score
+
     for step, half in ((1e-3, 999), (1e-5, 100), (1e-7, 100)):
-        grid = spark.range(-half, half + 1).select((F.col("id") * step).alias("_off"))
-        if step == 1e-3:
-            cand = best.drop("phi").crossJoin(F.broadcast(grid)).withColumn("phi", F.col("_off"))
-        else:
-            cand = best.crossJoin(F.broadcast(grid)).withColumn("phi", F.col("phi") + F.col("_off"))
-        cand = cand.filter(F.abs("phi") <= bound)
-        _, _, ll = _ar1_terms(F.col("phi"))
-        best = (cand.withColumn("_ll", ll).filter(~F.isnan("_ll"))
-                .groupBy(*keys, *[c for c in stats.columns if c not in keys])
-                .agg(F.max_by("phi", "_ll").alias("phi")))
+        steps = F.sequence(F.lit(-half), F.lit(half))
+        best = best.withColumn("phi", F.array_max(F.transform(steps, scored(step)))["phi"])
     mu, ss, ll = _ar1_terms(F.col("phi"))
     n = F.col("n")
     fitted = best.select(
@@ -351,7 +373,7 @@ def ar1_residuals(s: DataFrame, model: DataFrame, keys: Sequence[str],
     prev = F.lag(col).over(wo)
     e = F.when(prev.isNull(), x - F.col("mean")).otherwise(
         x - F.col("mean") - F.col("phi") * (prev - F.col("mean")))
-    return s.join(m, keys, "inner").select(*keys, "period", e.alias("residual"))
+    return join_series(s, m, keys).select(*keys, "period", e.alias("residual"))
 
 
 def ar1_forecast(model: DataFrame, keys: Sequence[str], h: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ from marketlens.functions.expressions import DELIVERED, month_start
 from marketlens.functions.joins import broadcast_if_small
 from marketlens.operators import models as MO
 from marketlens.operators import series as S
-from marketlens.operators.facts import item_totals
+from marketlens.operators.facts import item_totals, order_revenue
 from marketlens.operators.reports import category_label
 from marketlens.sources.tables import MarketTables
 
@@ -103,8 +103,22 @@ def arima_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.arma_select(arima_grid(spark, data_dir), KEYS)
 
 
-def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit(_split(spark, data_dir)).select(MODEL_COLUMNS)
+def arima_fit(spark: SparkSession, data_dir: str,
+              order: tuple[int, int, int] = (1, 0, 0)) -> DataFrame:
+    """Coefficients and fit statistics of one ARMA order (p, 0, q) per state."""
+    p, d, q = order
+    if d or not (p or q):
+        raise ValueError("order must be (p, 0, q) with p or q above 0")
+    split = _split(spark, data_dir)
+    if order == (1, 0, 0):
+        return _fit(split).select(MODEL_COLUMNS)
+    return MO.arma_fits(_train_log(split), KEYS, [(p, q)])
+
+
+def arima_selected_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and fit statistics of the order that the model search picks per state."""
+    fits = MO.arma_fits(_train_log(_split(spark, data_dir)), KEYS, MO.arma_orders())
+    return MO.best_arma(fits, KEYS).select(MODEL_COLUMNS)
 
 
 def arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +139,10 @@ def ljung_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.ljung_box(arima_residuals(spark, data_dir), KEYS)
 
 
+def residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.residual_acf(arima_residuals(spark, data_dir), KEYS)
+
+
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     return S.forecast_comparison(split, S.ar1_forecast(_fit(split), KEYS, HORIZON), KEYS)
@@ -147,27 +165,32 @@ def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.holt_forecast(_split(spark, data_dir), KEYS, HORIZON)
 
 
-def leaderboard(split: DataFrame, keys: list[str]) -> DataFrame:
-    """Naive, moving-average, Holt and AR(1) forecasts ranked by test MAPE per series."""
-    train = S.log_transform(split.filter(F.col("split") == "train").drop("split"))
-    forecasts = {
+def holdout_forecasts(split: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    """Naive, moving-average, Holt and AR(1) forecasts of the test months."""
+    return {
         "naive": S.naive_forecast(split, keys),
         "moving_average": S.moving_average_forecast(split, keys),
         "holt": MO.holt_forecast(split, keys, HORIZON),
-        "arima": S.ar1_forecast(S.ar1_fit(train, keys), keys, HORIZON)
-                  .drop("forecast_log_revenue"),
+        "arima": S.ar1_forecast(S.ar1_fit(_train_log(split), keys), keys, HORIZON),
     }
-    return rank_forecasts(split, forecasts, keys)
+
+
+def leaderboard(split: DataFrame, keys: list[str]) -> DataFrame:
+    """The four forecasts ranked by test MAPE per series."""
+    return rank_forecasts(split, holdout_forecasts(split, keys), keys)
+
+
+def _stacked(forecasts: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [
+        f.select(*keys, "period", F.lit(name).alias("model"), "forecast_revenue")
+        for name, f in forecasts.items()])
 
 
 def rank_forecasts(split: DataFrame, forecasts: dict[str, DataFrame],
                    keys: list[str]) -> DataFrame:
     """Accuracy of each named forecast per series, best test MAPE first."""
     # All forecasts meet the actuals in one join instead of one join per model.
-    stacked = reduce(DataFrame.unionByName, [
-        f.select(*keys, "period", F.lit(name).alias("model"), "forecast_revenue")
-        for name, f in forecasts.items()])
-    return (S.forecast_accuracy(S.forecast_comparison(split, stacked, keys), keys)
+    return (S.forecast_accuracy(S.forecast_comparison(split, _stacked(forecasts, keys), keys), keys)
             .orderBy(*keys, F.asc_nulls_last("MAPE_percent"), "model"))
 
 
@@ -176,6 +199,37 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(_split(spark, data_dir), KEYS)
 
 
+def total_forecast(series: DataFrame) -> DataFrame:
+    """Test and future forecasts of one series without keys.
+
+    Stage 'test' holds the last months out and compares four models there;
+    stage 'future' refits AR(1) on every month and looks ahead.
+    """
+    split = S.train_test_split(series, [], HORIZON)
+    compared = S.forecast_comparison(split, _stacked(holdout_forecasts(split, []), []), [])
+    mape = S.forecast_accuracy(compared, []).select("model", "MAPE_percent")
+    test = compared.join(mape, "model").select(
+        F.lit("test").alias("stage"), "model", "period", "actual_revenue", "forecast_revenue",
+        "MAPE_percent")
+    future = S.ar1_forecast(S.ar1_fit(S.log_transform(series), []), [], HORIZON).select(
+        F.lit("future").alias("stage"), F.lit("arima").alias("model"), "period",
+        F.lit(None).cast("double").alias("actual_revenue"), "forecast_revenue",
+        F.lit(None).cast("double").alias("MAPE_percent"))
+    return test.unionByName(future)
+
+
+def total_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of the marketplace's total monthly revenue, tested on the last known months."""
+    t = MarketTables(spark, data_dir)
+    orders = t.table("market_orders", ["order_id", "customer_id", "order_status",
+                                       "order_purchase_timestamp"],
+                     where=F.col("order_status") == DELIVERED)
+    items = t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"])
+    series = S.prepare_series(order_revenue(orders, items), [], "order_month", "order_value",
+                              START, END)
+    return total_forecast(series.checkpoint())
+
+
 def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = S.ar1_fit(S.log_transform(_series(spark, data_dir)), KEYS)
     return (S.ar1_forecast(fit, KEYS, HORIZON)
