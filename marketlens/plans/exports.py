@@ -17,7 +17,7 @@ from marketlens.operators import models as MO
 from marketlens.operators import reports as R
 from marketlens.operators import series as S
 from marketlens.plans import forecasting as FP
-from marketlens.session import job_dir
+from marketlens.session import run_dir
 from marketlens.sources.files import MONTHLY_SALES_SCHEMA, read_csv_first, write_csv
 from marketlens.sources.tables import MarketTables
 
@@ -67,7 +67,7 @@ def export_dashboard(t: MarketTables, out_dir: str) -> DataFrame:
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_dashboard(MarketTables(spark, data_dir), job_dir(spark, "dashboard"))
+    return export_dashboard(MarketTables(spark, data_dir), run_dir(spark, "dashboard"))
 
 
 def export_extracts(t: MarketTables, out_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def export_extracts(t: MarketTables, out_dir: str) -> DataFrame:
 
 
 def export_eda_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_extracts(MarketTables(spark, data_dir), job_dir(spark, "extracts"))
+    return export_extracts(MarketTables(spark, data_dir), run_dir(spark, "extracts"))
 
 
 def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -127,12 +127,12 @@ def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 
 def export_forecast_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_forecasts(spark, data_dir, job_dir(spark, "forecasts"))
+    return export_forecasts(spark, data_dir, run_dir(spark, "forecasts"))
 
 
 def read_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly sales as CSV, then read it back from the first existing candidate."""
-    out = job_dir(spark, "sales_export")
+    out = run_dir(spark, "sales_export")
     write_csv(R.monthly_sales(MarketTables(spark, data_dir)), f"{out}/monthly_sales")
     return read_csv_first(spark, [f"{out}/missing_monthly_sales", f"{out}/monthly_sales"],
                           MONTHLY_SALES_SCHEMA).orderBy("order_month")

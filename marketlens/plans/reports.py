@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import facts as M
 from marketlens.operators import reports as R
+from marketlens.session import run_dir
 from marketlens.sources.tables import MarketTables
 
 
@@ -59,14 +60,23 @@ def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                      "total_items")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the shared work folder and return its rows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the order fact table."""
     df = M.order_facts(tables(spark, data_dir))
-    return df.withColumn("order_value", F.col("order_value").cast("double")).select(
-        *ORDER_FACT_COLUMNS)
+    return _stored(df.withColumn("order_value", F.col("order_value").cast("double")).select(
+        *ORDER_FACT_COLUMNS), "order_facts")
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.master_output(M.master_table(tables(spark, data_dir)))
+    """Build and store the item-grain master table."""
+    return _stored(M.master_output(M.master_table(tables(spark, data_dir))), "master_table")
 
 
 # -- headline KPIs ---------------------------------------------------------

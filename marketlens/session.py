@@ -8,6 +8,8 @@ setting is missing the job stops with a clear message.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/marketlens/{name}"
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's table, so no run touches what an earlier one returned."""
+    return f"{job_dir(spark, name)}/{uuid.uuid4().hex}"
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are written for: adaptive execution with skew-join splitting."""
     return {

@@ -7,6 +7,7 @@ import pytest
 
 from marketlens.operators.sql import oracle_queries
 from marketlens.plans import customers as pc
+from marketlens.plans import investigations as pv
 from marketlens.plans import quality as pq
 from marketlens.plans import reports as pr
 
@@ -33,6 +34,12 @@ JOBS = {
     "category_reviews": pr.category_reviews,
     "top_sellers": pr.top_sellers,
     "geolocation_profile": pq.geolocation_profile,
+    "cohort_retention": pc.cohort_retention,
+    "payment_reconciliation": pv.payment_reconciliation,
+    "products_bought_together": pv.products_bought_together,
+    "seller_delay_causes": pv.seller_delay_causes,
+    "delivery_distance": pv.delivery_distance,
+    "complaint_words": pv.complaint_words,
 }
 
 TABLES = ("market_orders", "order_items", "order_payments", "order_reviews", "customers",
