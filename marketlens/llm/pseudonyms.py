@@ -136,19 +136,21 @@ def _whole(kind: str) -> Callable[[str, bytes, bool], str]:
     return lambda text, key, back: _permute_characters(text, key, kind, back)
 
 
-#: Kind, pattern, what a text must contain to be searched for it, and the replacement.
+#: Kind, pattern, what a text must contain one of, in any case, to be searched for it, and the replacement.
+#: The words before a secret count in any case, since some documents are upper-cased as a whole.
 KINDS = (
     ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?=[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})", re.A), "@",
      _whole("email")),
-    ("access_key", re.compile(r"(?<=\bAKIA)[0-9A-Z]{16}\b|(?<=password=)\w{6,}|(?<=token = \")\w{16,}(?=\")"),
-     "", _whole("key")),
+    ("access_key", re.compile(r"(?<=\bAKIA)[0-9A-Z]{16}\b|(?<=(?ai:password=))\w{6,}"
+                              r"|(?<=(?ai:token = \"))\w{16,}(?=\")"),
+     ("akia", "password=", 'token = "'), _whole("key")),
     ("card", re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
-                        r"(?![\w-])", re.A), "", _card),
-    ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), "", _address),
-    ("date", re.compile(r"(?<![\w/.-])(?:\d{4}([-/])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-])", re.A), "",
+                        r"(?![\w-])", re.A), _DIGITS, _card),
+    ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), _DIGITS, _address),
+    ("date", re.compile(r"(?<![\w/.-])(?:\d{4}([-/])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-])", re.A), _DIGITS,
      _date),
     ("phone", re.compile(r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{2,4}[ .-])"
-                         r"\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)", re.A), "", _phone),
+                         r"\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)", re.A), _DIGITS, _phone),
 )
 
 
@@ -157,11 +159,10 @@ def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
 
     Digits that a kind has claimed are not looked at again by later kinds.
     """
-    if not any(c in text for c in _DIGITS) and "@" not in text and "password=" not in text:
-        return text, 0
+    lowered = text.lower()
     found: list[tuple[int, int, str]] = []
     for kind, pattern, needs, replace in KINDS:
-        if needs and needs not in text:
+        if not any(part in lowered for part in needs):
             continue
         for m in pattern.finditer(text):
             if any(a < m.end() and m.start() < b for a, b, _ in found):

@@ -174,6 +174,18 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert pseudonyms.luhn_digit(card[:-1]) == card[-1]
 
 
+def test_secrets_are_found_in_any_case():
+    # Made-up secrets; those of the second text have no digits.
+    for text, secrets in (('token = "0a1b2c3d4e5f60718293" password=hunter22', ("0a1b2c3d4e5f60718293", "hunter22")),
+                          ('token = "abcdefghijklmnopqrst" password=letmein', ("abcdefghijklmnopqrst", "letmein"))):
+        for form in (str, str.upper, str.title):
+            for part in (form(text), *form(text).split(' p' if form is str else ' P')[:1]):
+                new, n = pseudonyms.pseudonymize(part, KEY)
+                hidden = [form(s) for s in secrets if form(s) in part]
+                assert n == len(hidden) and not any(s in new for s in hidden)
+                assert pseudonyms.pseudonymize(new, KEY, back=True)[0] == part
+
+
 def test_pseudonymized_keeps_other_columns(docs):
     out = pseudonyms.pseudonymized(docs, KEY)
     assert out.schema == docs.schema
