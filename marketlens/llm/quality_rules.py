@@ -1,8 +1,10 @@
 """Quality rules whose cutoffs follow the data of each language and source.
 
 Each document gets a few shares, such as symbols per character. Their spread is
-kept in quantile sketches per language and source. Sketches merge, so a group
-with few documents takes the cutoffs of its language, or of all documents.
+kept in quantile sketches per language and source. Sketches merge, so a group's
+cutoffs can lean on those of its language, and these on those of all documents:
+the more, the fewer documents it has. They also bound them, since in a source
+with much junk the upper quartile is junk too.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from marketlens.llm.text import (TextBlock, checkpointed, covered, read_table, r
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-#: Documents a group needs for cutoffs of its own.
+#: Documents a group needs for cutoffs of its own; with fewer they are blended with those of its language.
 MIN_GROUP = 200
 SKETCH_SIZE = 400
 #: A cutoff lies this many quartile distances above the upper quartile.
@@ -102,6 +104,10 @@ def cutoffs(counts: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE)
     Groups are summarised by partial sketches before any shuffle, so a source
     that holds most documents is no burden to one task. Only documents that
     pass the base rules count.
+
+    No cutoff lies farther above its group's lower quartile than the language's
+    cutoff above the language's, and so on for languages and all documents. Junk
+    may thus fill up to three quarters of a source, but only a quarter of all.
     """
     passed = counts.where(~base_failed())
     sketched = checkpointed(passed.groupBy("lang", "source").agg(
@@ -112,17 +118,28 @@ def cutoffs(counts: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE)
         return sketched.groupBy(*keys).agg(
             F.sum("n").alias("_n"), *[F.kll_merge_agg_double(s).alias(f"_{s}") for s in SHARES])
 
-    def limit(sketch: Column, least: float) -> Column:
+    def quartiles(sketch: str) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        return low, high
+
+    def own_limit(sketch: str, least: float) -> Column:
+        low, high = quartiles(sketch)
         return high + F.greatest((high - low) * fence, F.lit(least))
 
-    by_lang = merged("lang").withColumnRenamed("lang", "_lang")
+    def limit(sketch: str, least: float, n: str, wider: Column, wider_sketch: str) -> Column:
+        """The group's cutoff, given that of the wider group around it."""
+        bound = wider + (quartiles(sketch)[0] - quartiles(wider_sketch)[0])
+        own = F.least(own_limit(sketch, least), bound)
+        return F.when(F.col(n) >= min_group, own).otherwise(wider + (own - wider) * F.col(n) / min_group)
+
     overall = merged().select(*[F.col(f"_{s}").alias(f"_all_{s}") for s in SHARES])
-    chosen = {s: F.when(F.col("n") >= min_group, F.col(s))
-              .when(F.col("_n") >= min_group, F.col(f"_{s}")).otherwise(F.col(f"_all_{s}")) for s in SHARES}
-    # The second table has one row per language, the third one row.
-    return (sketched.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).crossJoin(overall)
-            .select("lang", "source", *[limit(chosen[s], least).alias(f"max_{s}")
+    # One row per language.
+    by_lang = merged("lang").crossJoin(overall).select(
+        F.col("lang").alias("_lang"), *[f"_{s}" for s in SHARES],
+        *[limit(f"_{s}", least, "_n", own_limit(f"_all_{s}", least), f"_all_{s}").alias(f"_max_{s}")
+          for s, (_, _, least) in SHARES.items()])
+    return (sketched.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+            .select("lang", "source", *[limit(s, least, "n", F.col(f"_max_{s}"), f"_{s}").alias(f"max_{s}")
                                         for s, (_, _, least) in SHARES.items()]))
 
 

@@ -55,6 +55,23 @@ def test_quality_counts(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_junk_goes_from_sources_of_any_size(spark):
+    # Made-up junk: a third of the documents of all sources but "clean" are full of symbols.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeinrst", k=5)) for _ in range(300)]
+    rows = []
+    for source, n in (("large", 600), ("small", 199), ("edge", 200), ("clean", 900)):
+        for i in range(n):
+            text = rng.sample(words, 40)
+            junk = source != "clean" and i % 3 == 0
+            if junk:
+                text = [w[:3] + rng.choice(["#$", "|<", "&*"]) for w in text]
+            rows.append((len(rows), " ".join(text), "en", source, junk))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, junk boolean")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()}
+    assert all(kept[i] != junk for i, _, _, _, junk in rows)
+
+
 def test_repeated_passages(docs):
     seen, expected = set(), {}
     for doc_id, text in sorted((r.doc_id, r.text) for r in docs.collect()):
