@@ -33,12 +33,13 @@ def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> Dat
     The targets share the total size by weight. A target above ``max_repeats``
     times its source's size stops there, and what is left is shared again among
     the others, until none is above. Each round is one aggregate over the
-    sources; rounds end because every one stops at least one more source.
+    sources; rounds end because every one stops at least one more source. If no
+    source has any words, all targets are 0.
     """
     cap = F.col("source_size") * F.lit(float(max_repeats))
     done = checkpointed(weighted.withColumn("capped", F.lit(False)))
     total = done.agg(F.sum("source_size")).first()[0] or 0
-    share, stopped = 0.0, 0
+    share, stopped = 0.0, -1
     # The per-weight share only rises, so a source once above its cap stays above.
     while True:
         over = F.col("weight") * F.lit(share) > cap
@@ -46,7 +47,7 @@ def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> Dat
             F.sum(F.when(over, cap).otherwise(0.0)).alias("taken"),
             F.sum(F.when(over, 0.0).otherwise(F.col("weight"))).alias("weight"),
             F.count_if(over).alias("stopped")).first()
-        if not left.weight or (share and left.stopped == stopped):
+        if not left.weight or left.stopped == stopped:
             break
         stopped = left.stopped
         share = (total - left.taken) / left.weight

@@ -178,6 +178,12 @@ def test_source_mixing(spark):
     assert source_mixing.mix(docs).count() == sum(r.copies for r in plan)
 
 
+def test_source_mixing_without_words(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, " \n", None)], "doc_id long, text string, source string")
+    assert [(r.target, r.copies) for r in source_mixing.repetition_plan(docs).collect()] == [(0, 0)] * 3
+    assert source_mixing.mix(docs).count() == 0
+
+
 def test_pseudonyms_keep_format_and_turn_back():
     text = ("made up: ann.lee7@mail.example.com 4539 1488 0343 6467 10.20.30.255 1984-02-29 31/12/1999 "
             "+1 (988) 555-2485 version 3.0 31.02.2001 300.1.1.1")
