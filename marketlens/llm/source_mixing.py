@@ -8,7 +8,7 @@ of the rate. The draw depends on the id and the seed alone, so reruns agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import checkpointed, read_table, word_count
@@ -54,32 +54,45 @@ def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> Dat
     return done.drop("capped").withColumn("target", F.least(F.col("weight") * F.lit(share), cap))
 
 
+def _rates(sized: DataFrame, weights, max_repeats: float) -> DataFrame:
+    """Per source: ``_source``, ``source_size``, ``target`` and ``_rate``."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return source_targets(weights(sizes), max_repeats).select(
+        F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate"))
+
+
+def _copies(seed: int) -> Column:
+    """How often a row with ``doc_id`` and its source's ``_rate`` is taken."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return (F.floor("_rate") + F.when(draw < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)).cast("int")
+
+
 def repetition_plan(docs: DataFrame, weights=cyclic_weights, max_repeats: float = MAX_REPEATS,
                     seed: int = 17) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     ``weights`` adds a ``weight`` column to a table of ``source`` and
     ``source_size``. A null text has size 0 and a null source counts as one
-    source. Rows with one id share the draw. An empty table gives no rows.
+    source. Rows with one id share the draw, and so do those with a null id. An
+    empty table gives no rows.
     """
     sized = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(weights(sizes), max_repeats)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    t = targets.withColumnRenamed("source", "_source").withColumn("rate", rate)
-    return (sized.join(t, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", (F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1)
-                                   .otherwise(0)).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies"))
-
-
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed documents with the input's columns; a repeated document comes as equal rows."""
-    plan = (repetition_plan(docs, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies")).distinct())
-    return (docs.join(plan, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return (sized.join(_rates(sized, weights, max_repeats), F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc_id", "source", "size", "source_size", "target", _copies(seed).alias("copies")))
+
+
+def mix(docs: DataFrame, weights=cyclic_weights, max_repeats: float = MAX_REPEATS, seed: int = 17) -> DataFrame:
+    """The mixed documents with the input's columns; a repeated document comes as equal rows.
+
+    Every row is taken as often as ``repetition_plan`` says for it, also if its
+    id is null or stands in several sources.
+    """
+    sized = docs.select("source", word_count(F.col("text")).alias("size"))
+    rates = _rates(sized, weights, max_repeats).select("_source", "_rate")
+    # One row per source goes to the documents, so that their texts aren't moved.
+    return (docs.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), _copies(seed))))
             .select(*docs.columns))
 
 

@@ -184,6 +184,17 @@ def test_source_mixing_without_words(spark):
     assert source_mixing.mix(docs).count() == 0
 
 
+def test_mix_takes_every_row_as_planned(spark):
+    # Rows without an id, and one id in two sources with different rates.
+    rows = [(i if i % 4 else None, "w " * 5, "ab"[i % 2]) for i in range(200)] + [(7, "w", "a"), (7, "w", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = collections.Counter()
+    for r in source_mixing.repetition_plan(docs, seed=3).collect():
+        planned[r.doc_id, r.source] += r.copies
+    assert planned[None, "a"] > 0
+    assert collections.Counter((r.doc_id, r.source) for r in source_mixing.mix(docs, seed=3).collect()) == planned
+
+
 def test_pseudonyms_keep_format_and_turn_back():
     text = ("made up: ann.lee7@mail.example.com 4539 1488 0343 6467 10.20.30.255 1984-02-29 31/12/1999 "
             "+1 (988) 555-2485 version 3.0 31.02.2001 300.1.1.1")
