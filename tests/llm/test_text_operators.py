@@ -106,6 +106,17 @@ def test_near_duplicates(docs):
     assert near_duplicates.without_near_duplicates(docs).columns == docs.columns
 
 
+def test_repeated_rows_are_near_duplicates(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (1, text.upper()), (2, text), (3, "other words"), (3, "other words"), (3, "more words"),
+            (4, None), (4, None), (None, "no id"), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left.collect()) == [
+        (0, "no id"), (1, text), (3, "more words"), (3, "other words"), (4, ""), (5, "alone")]
+
+
 def test_similarity_estimate_is_close():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(0, 1 << 62, 900, dtype=np.uint64), rng.integers(0, 1 << 62, 200, dtype=np.uint64)
