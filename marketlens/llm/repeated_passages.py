@@ -20,9 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import TextBlock, covered, mixed, read_table, repeated_in_row, text_blocks
+from marketlens.llm.text import (TextBlock, checkpointed, covered, mixed, read_table, repeated_in_row,
+                                 text_blocks)
 
 WINDOW_WORDS = 20
+#: The first level's windows have at least this many words, if the wanted length has twice as many.
+SHORTEST = 5
+
+
+def _levels(window: int) -> list[int]:
+    """Lengths that double up to ``window``, which is left out."""
+    levels = []
+    while window % 2 == 0 and window // 2 >= SHORTEST:
+        window //= 2
+        levels.insert(0, window)
+    return levels
 
 
 def _anchors(block: TextBlock, length: int, full: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,19 +74,22 @@ def _listed(rows: np.ndarray, hashes: np.ndarray, list_rows: np.ndarray, listed:
     return np.isin(key(rows, hashes), key(list_rows, listed))
 
 
-def _candidates(block: TextBlock, start: int, single: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every full window whose half was seen more than once."""
-    half, starts, inside = _anchors(block, window // 2, window)
-    full, _ = block.windows(window)
-    rows = block.word_rows[starts]
-    alone = _listed(rows, half[inside], *_lists(single, start, block.rows))
+def _candidates(block: TextBlock, start: int, single: pa.Array, levels: list[int],
+                window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every full window whose shorter ones of all ``levels`` were seen more than once."""
+    full, starts = block.windows(window)
+    rows, listed = block.word_rows[starts], _lists(single, start, block.rows)
+    alone = np.zeros(len(starts), bool)
+    for length in levels:
+        hashes, _, inside = _anchors(block, length, window)
+        alone |= _listed(rows, hashes[inside], *listed)
     return full[~alone], starts[~alone]
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: ``doc_id, n_words, n_removed, text``, the text being its kept words, spaced singly.
 
-    A word goes if a window of ``window`` words (an even number) covers it whose
+    A word goes if a window of ``window`` words covers it whose
     words also begin earlier: in a document with a smaller id, or earlier in the
     same one. All windows are judged on the input. Null and empty texts have no
     words and give an empty text. Ids are whole numbers and should not repeat;
@@ -84,31 +99,44 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     hashed = f"doc_id {id_type}, hash bigint"
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, block in text_blocks(batch["text"]):
-                hashes, _, inside = _anchors(block, window // 2, window)
-                chosen = np.unique(inside)
-                rows = block.word_rows[block.windows(window // 2)[1][chosen]]
-                # Two rows are enough to say that a document repeats a window itself.
-                new, times = repeated_in_row(rows, hashes[chosen])
-                again = new & (times > 1)
-                yield _hash_rows(batch["doc_id"].slice(start, block.rows),
-                                 np.concatenate([rows[new], rows[again]]),
-                                 np.concatenate([hashes[chosen][new], hashes[chosen][again]]))
+    def shorter(length: int, before: list[int]):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, block in text_blocks(batch["text"]):
+                    hashes, starts, inside = _anchors(block, length, window)
+                    if before:
+                        _, left = _candidates(block, start, batch["single"], before, window)
+                        inside = inside[np.isin(starts, left)]
+                    chosen = np.unique(inside)
+                    rows = block.word_rows[block.windows(length)[1][chosen]]
+                    # Two rows are enough to say that a document repeats a window itself.
+                    new, times = repeated_in_row(rows, hashes[chosen])
+                    again = new & (times > 1)
+                    yield _hash_rows(batch["doc_id"].slice(start, block.rows),
+                                     np.concatenate([rows[new], rows[again]]),
+                                     np.concatenate([hashes[chosen][new], hashes[chosen][again]]))
+        return count
 
     def per_document(rows: DataFrame, name: str) -> DataFrame:
         # A document's list is no longer than its text.
         return rows.groupBy("doc_id").agg(F.collect_list("hash").alias(name))
 
-    single = per_document(docs.mapInArrow(halves, hashed).groupBy("hash").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1"), "single")
-    texts = docs.join(single, "doc_id", "left")
+    levels, seen_once = _levels(window), None
+    texts = docs.withColumn("single", F.lit(None).cast("array<bigint>"))
+    for i, length in enumerate(levels):
+        counted = checkpointed(texts.mapInArrow(shorter(length, levels[:i]), hashed).groupBy("hash").agg(
+            F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")))
+        once = counted.where("n = 1").select("doc_id", "hash")
+        seen_once = once if seen_once is None else seen_once.unionByName(once)
+        texts = docs.join(per_document(seen_once, "single"), "doc_id", "left")
+        if counted.where("n > 1").isEmpty():
+            levels = levels[:i + 1]
+            break
 
     def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, block in text_blocks(batch["text"]):
-                hashes, first = _candidates(block, start, batch["single"], window)
+                hashes, first = _candidates(block, start, batch["single"], levels, window)
                 rows = block.word_rows[first]
                 new, _ = repeated_in_row(rows, hashes)
                 yield _hash_rows(batch["doc_id"].slice(start, block.rows), rows[new], hashes[new])
@@ -119,7 +147,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, block in text_blocks(batch["text"]):
-                hashes, first = _candidates(block, start, batch["single"], window)
+                hashes, first = _candidates(block, start, batch["single"], levels, window)
                 rows = block.word_rows[first]
                 new, _ = repeated_in_row(rows, hashes)
                 stays = new & _listed(rows, hashes, *_lists(batch["original"], start, block.rows))

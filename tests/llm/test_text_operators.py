@@ -87,6 +87,18 @@ def test_repeated_passages(docs):
     assert got == expected
 
 
+def test_passages_are_found_by_doubling_levels(spark):
+    assert [repeated_passages._levels(n) for n in (80, 20, 7)] == [[5, 10, 20, 40], [5, 10], []]
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words[100:] + words[30:75])), (3, " ".join(words[90:99]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for window, removed in ((40, [0, 45, 0]), (7, [0, 45, 9]), (80, [0, 0, 0])):
+        got = repeated_passages.without_repeats(docs, window).orderBy("doc_id").collect()
+        assert [r.n_removed for r in got] == removed
+    alone = repeated_passages.without_repeats(docs.where("doc_id = 1")).collect()
+    assert [(r.n_removed, r.text) for r in alone] == [(0, rows[0][1])]
+
+
 def test_near_duplicates(docs):
     sets = {}
     for row in docs.collect():
