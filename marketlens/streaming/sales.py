@@ -63,7 +63,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files: str | None
     """
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     if files is None:
-        return stream.parquet(f"{folder}/{table}.parquet")
+        # A stream refuses the plain path of a single file; a pattern takes files and folders alike.
+        return stream.parquet(f"{folder}/{table}.parque[t]")
     return stream.option("pathGlobFilter", files).parquet(folder)
 
 
