@@ -8,6 +8,7 @@ in UTF-8, so words are found in the bytes of a whole column at once.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -50,6 +51,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet folder beside the checkpoints and read back: compact, without lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir().rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -146,8 +155,9 @@ class TextBlock:
         return mixed(out[first]), first
 
 
-def text_blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, TextBlock]]:
-    """Cut a text column into blocks, each with the number of its first row."""
+def text_blocks(column: pa.Array, lower: bool = False,
+                size: int = BLOCK_BYTES) -> Iterator[tuple[int, TextBlock]]:
+    """Cut a text column into blocks of about ``size`` bytes, each with the number of its first row."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_string())
@@ -156,7 +166,7 @@ def text_blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Te
     data = np.frombuffer(held, np.uint8) if held else np.zeros(0, np.uint8)
     start = 0
     while start < len(column):
-        end = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         end = min(max(end, start + 1), len(column))
         part = data[offsets[start]:offsets[end]]
         yield start, TextBlock(_LOWER[part] if lower else part, offsets[start:end + 1] - offsets[start])
