@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlens.llm.text import checkpointed, read_table
+from marketlens.llm.text import byte_letters, checkpointed, read_table
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
@@ -35,13 +35,6 @@ KEPT_WORDS = 600_000
 _LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = (b for b in range(256) if b not in plain)
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class WordIds(dict):
     """Token ids of words, as bytes of unsigned 32-bit numbers, worked out when first asked for.
 
@@ -57,7 +50,7 @@ class WordIds(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(spec)
         self._merge = self._tokenizer.model.tokenize
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
 
     def _of_letters(self, word: str) -> bytes | None:
         low = unicodedata.normalize("NFC", word).lower()
