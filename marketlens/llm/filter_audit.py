@@ -2,8 +2,8 @@
 
 Word counts come from a sparse document-term matrix. Texts are cut into shards;
 each shard lists its distinct words once, a dictionary over all shards gives every
-word a number, and the shard's rows are then held in compressed sparse form with
-those numbers. A row's sum is a text's length in words, its number of entries the
+word one number, and the shard's rows are held in compressed sparse form with those
+numbers. A row's sum is a text's length in words, its number of entries the
 distinct words. With the other conditions each document gets a set of filters that it fails,
 and the 32 possible sets are all that the 120 orders of five filters need.
 """
@@ -11,7 +11,7 @@ and the 32 possible sets are all that the 120 orders of five filters need.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations
 
 import numpy as np
@@ -63,21 +63,44 @@ def _local_shards(docs: DataFrame, carried: list[str]) -> DataFrame:
     return docs.mapInArrow(build, schema)
 
 
-def document_term_matrix(docs: DataFrame, carried: list[str]) -> tuple[DataFrame, DataFrame]:
+def _word_numbers(shards: DataFrame, bits: int) -> tuple[Callable[[Column], Column], DataFrame]:
+    """A number for every word of all shards, as an expression, and the dictionary ``word, term``.
+
+    A word's number is its hash, so shards are encoded where they lie. The dictionary
+    shows which words share a hash. With 63 bits that hardly happens, and all but one of them
+    get negative numbers of their own.
+    """
+    def hashed(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 64 - bits)
+
+    words = shards.select(F.explode("words").alias("word")).distinct()
+    terms = words.select("word", hashed(F.col("word")).alias("term"))
+    shared = [r.term for r in terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where("n > 1").collect()]
+    if not shared:
+        return hashed, terms
+    least, others = {}, []
+    for row in terms.where(F.col("term").isin(shared)).orderBy("word").collect():
+        if least.setdefault(row.term, row.word) is not row.word:
+            others.append(row.word)
+    own = F.create_map(*[F.lit(v) for i, word in enumerate(others) for v in (bytes(word).hex(), -1 - i)])
+
+    def number(word: Column) -> Column:
+        return F.coalesce(F.try_element_at(own, F.lower(F.hex(word))).cast("bigint"), hashed(word))
+
+    return number, words.select("word", number(F.col("word")).alias("term"))
+
+
+def document_term_matrix(docs: DataFrame, carried: list[str], bits: int = 63) -> tuple[DataFrame, DataFrame]:
     """The matrix in shards, and the dictionary ``word, term`` of its columns.
 
     Row ``i`` of a shard stands for the document in ``rows[i]``, which holds its
     ``carried`` columns; its entries are ``terms`` and ``counts`` from ``starts[i]``
-    to ``starts[i + 1]``. A shard's list of words is no longer than its text.
-    Words are bytes, case-sensitive. Repeated rows have a matrix row each; a null
-    or empty text has an empty one.
+    to ``starts[i + 1]``. Words are bytes, case-sensitive. Repeated rows have a
+    matrix row each; a null or empty text has an empty one.
     """
     shards = stored(_local_shards(docs, carried))
-    words = shards.select("shard", F.posexplode("words").alias("column", "word"))
-    dictionary = stored(words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
-    numbers = (join_per_key(words, dictionary, "word").groupBy("shard")
-               .agg(F.array_sort(F.collect_list(F.struct("column", "term")))["term"].alias("numbers")))
-    joined = shards.drop("words").join(numbers, "shard", "left")
+    number, dictionary = _word_numbers(shards, bits)
+    joined = shards.select("shard", "rows", "starts", "columns", "counts", F.transform("words", number).alias("numbers"))
     schema = T.StructType([*(f for f in joined.schema if f.name not in ("columns", "numbers")),
                            T.StructField("terms", T.ArrayType(T.LongType()))])
 

@@ -4,6 +4,8 @@ import collections
 import itertools
 import re
 
+import pytest
+
 from marketlens.llm import filter_audit
 
 FILTERS = "ABCDE"
@@ -58,11 +60,12 @@ def test_every_order(spark):
     assert got == expected and len(got) == 600 * len(parts)
 
 
-def test_matrix_names_each_word_once(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [63, 4])
+def test_matrix_names_each_word_once(spark, monkeypatch, bits):
     monkeypatch.setattr(filter_audit, "SHARD_BYTES", 40)
     texts = ["a b a", "b c", None, "", "c c c d", "a b c d e f g h i j k l m n o p q r s t u v w x y z"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
-    matrix, dictionary = filter_audit.document_term_matrix(docs, ["doc_id"])
+    matrix, dictionary = filter_audit.document_term_matrix(docs, ["doc_id"], bits)
     words = {r.term: bytes(r.word).decode() for r in dictionary.collect()}
     assert len(set(words.values())) == len(words) == 26
     rows = {}
