@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlens.llm.text import byte_letters, checkpointed, read_table
+from marketlens.llm.text import byte_letters, read_table, stored
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
@@ -30,7 +30,7 @@ OPEN_SEQUENCES = 1024
 TOKENS_PER_TASK = 50_000_000
 END_OF_TEXT = 0
 #: Words whose ids a task keeps at hand; beyond that it starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 _LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
@@ -183,9 +183,14 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
 def packed_pieces(docs: DataFrame, tokenizer_file: str, digest: bool = False) -> DataFrame:
     """Every piece of ``docs`` with its ids, or their digest, and its place in a sequence.
 
-    Repeated rows are packed as often as they come. An empty table gives no rows.
+    Only numbers and lengths of pieces go through the packing tasks; their places
+    are joined back. Repeated rows are packed as often as they come. An empty
+    table gives no rows.
     """
-    return pack(checkpointed(token_pieces(docs, tokenizer_file, digest=digest)))
+    pieces = stored(token_pieces(docs, tokenizer_file, digest=digest)
+                    .withColumn("_number", F.monotonically_increasing_id()))
+    places = pack(pieces.select("doc_id", "piece", "length", "_number")).select("_number", "sequence_id", "offset")
+    return pieces.join(places, "_number").drop("_number")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
