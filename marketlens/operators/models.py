@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import numerics as N
+from marketlens.operators.series import join_series
 
 
 def spread(df: DataFrame, keys: Sequence[str], per_task: int = 16) -> DataFrame:
@@ -60,7 +61,27 @@ def _schema(df: DataFrame, keys: Sequence[str], fields: list[T.StructField]) ->
 
 
 MODEL_FIELDS = ("p int, d int, q int, mean double, ar array<double>, ma array<double>, sigma2 double, "
-                "loglik double, aic double, bic double, n int, status string")
+                "loglik double, aic double, bic double, n int, status string, state array<double>, last_period date")
+
+
+def _arma_or_none(x: np.ndarray, p: int, q: int, start: tuple | None = None) -> dict | None:
+    """The fitted model, or None for a constant, broken or too short series."""
+    if len(x) >= max(3, 2 * (p + q) + 1) and np.all(np.isfinite(x)) and np.ptp(x) > 0:
+        return N.arma_fit(x, p, q, start)
+    return None
+
+
+def _model_frame(pdf: pd.DataFrame, keys: Sequence[str], out: T.StructType, p: int, q: int,
+                 model: dict | None) -> pd.DataFrame:
+    """One row with the keys of ``pdf`` and a fitted model."""
+    row = {k: pdf[k].iloc[0] for k in keys}
+    row.update(p=p, d=0, q=q, n=len(pdf), status="failed")
+    for name in ("mean", "ar", "ma", "sigma2", "loglik", "aic", "bic", "state"):
+        row[name] = model[name] if model else None
+    row["last_period"] = pdf["period"].iloc[-1] if model else None
+    if model:
+        row["status"] = "ok" if model["converged"] else "not converged"
+    return pd.DataFrame([row])[[f.name for f in out.fields]]
 
 
 def arma_fits(train: DataFrame, keys: Sequence[str], orders: Sequence[tuple[int, int]],
@@ -71,7 +92,8 @@ def arma_fits(train: DataFrame, keys: Sequence[str], orders: Sequence[tuple[int,
     list joined to every series; each (series, order) pair is fitted by its
     own group. ``status`` is 'ok', 'not converged' when the search for the
     best likelihood ran out of steps, or 'failed' (constant or too short),
-    which leaves everything but the order and ``n`` NULL.
+    which leaves everything but the order and ``n`` NULL. ``state`` is what the
+    model's filter expects after ``last_period``; ``arma_forecast`` goes on from it.
     """
     keys = list(keys)
     grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in orders])
@@ -83,16 +105,7 @@ def arma_fits(train: DataFrame, keys: Sequence[str], orders: Sequence[tuple[int,
         pdf = pdf.sort_values("period")
         p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
         x = pdf["x"].to_numpy(dtype=float)
-        res = None
-        if len(x) >= max(3, 2 * (p + q) + 1) and np.all(np.isfinite(x)) and np.ptp(x) > 0:
-            res = N.arma_fit(x, p, q)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(p=p, d=0, q=q, n=len(x), status="failed")
-        for name in ("mean", "ar", "ma", "sigma2", "loglik", "aic", "bic"):
-            row[name] = res[name] if res else None
-        if res:
-            row["status"] = "ok" if res["converged"] else "not converged"
-        return pd.DataFrame([row])[[f.name for f in out.fields]]
+        return _model_frame(pdf, keys, out, p, q, _arma_or_none(x, p, q))
 
     return spread(rows, [*keys, "p", "q"], per_task=4).groupBy(*keys, "p", "q").applyInPandas(fit, out)
 
@@ -133,6 +146,73 @@ def arma_select(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "b.p", "b.d", "b.q", "b.order", "b.AIC", "b.BIC"))
 
 
+def arma_refit(s: DataFrame, models: DataFrame, keys: Sequence[str], col: str = "value") -> DataFrame:
+    """Fit each series' known order anew on the values in ``s``.
+
+    The search starts from the known coefficients, so the result is at least as
+    likely as they are. Series whose model failed have no rows.
+    """
+    keys = list(keys)
+    known = models.filter(F.col("status") == "ok").select(
+        *keys, "p", "q", F.struct("mean", "ar", "ma").alias("_start"))
+    rows = join_series(s.select(*keys, "period", F.col(col).alias("x")), known, keys)
+    out = _schema(s, keys, T.StructType.fromDDL(MODEL_FIELDS).fields)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("period")
+        p, q, start = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0]), pdf["_start"].iloc[0]
+        found = _arma_or_none(pdf["x"].to_numpy(dtype=float), p, q, (start["mean"], start["ar"], start["ma"]))
+        return _model_frame(pdf, keys, out, p, q, found)
+
+    return spread(rows, keys, per_task=4).groupBy(*keys).applyInPandas(fit, out)
+
+
+def arma_forecast(models: DataFrame, keys: Sequence[str], h: int = 3) -> DataFrame:
+    """Expected values of the ``h`` months after each model's last one, for any order.
+
+    The stored filter state is moved on month by month: its first entry is the
+    expected distance from the mean, and the next state is ``ar`` times that entry plus
+    the other entries, one place up.
+    """
+    def first(state):  # nothing is left of a moving average's state after its last lag
+        return F.coalesce(F.get(state, F.lit(0)), F.lit(0.0))
+
+    def move(state):
+        lagged = F.transform("ar", lambda c: c * first(state))
+        shifted = F.slice(state, 2, F.size(state))
+        return F.zip_with(lagged, shifted, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
+
+    month = F.col("_k")
+    state = F.aggregate(F.sequence(F.lit(1), month), F.col("state"),
+                        lambda s, k: F.when(k == 1, s).otherwise(move(s)))
+    log = F.col("mean") + first(state)
+    return (models.filter((F.col("status") != "failed") & F.col("state").isNotNull())
+            .select("*", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("_k"))
+            .select(*models.columns, F.add_months("last_period", month).alias("period"), log.alias("forecast_log_revenue"))
+            .withColumn("forecast_revenue", F.expm1("forecast_log_revenue")))
+
+
+def arma_residuals(s: DataFrame, models: DataFrame, keys: Sequence[str], col: str = "value") -> DataFrame:
+    """One-step errors of each series' model, the first month's being its distance from the mean.
+
+    Series whose model failed have no rows.
+    """
+    keys = list(keys)
+    known = models.filter(F.col("status") == "ok").select(*keys, "p", "q", "mean", "ar", "ma")
+    rows = join_series(s.select(*keys, "period", F.col(col).alias("x")), known, keys)
+    out = _schema(s, keys, T.StructType.fromDDL("period date, p int, q int, residual double").fields)
+
+    def errors(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("period")
+        model = pdf.iloc[0]
+        found, _, _ = N.arma_filter(pdf["x"].to_numpy(dtype=float), np.array([model["mean"]]),
+                                    np.array([model["ar"]], dtype=float).reshape(1, -1),
+                                    np.array([model["ma"]], dtype=float).reshape(1, -1))
+        return pdf.assign(residual=found[0])[[f.name for f in out.fields]]
+
+    return spread(rows, keys).groupBy(*keys).applyInPandas(errors, out)
+
+
 def holt_forecast(split: DataFrame, keys: Sequence[str], h: int = 3) -> DataFrame:
     """Holt's additive trend fitted on raw training values, forecast over the test months."""
     keys = list(keys)

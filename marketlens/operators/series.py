@@ -378,11 +378,11 @@ def ar1_residuals(s: DataFrame, model: DataFrame, keys: Sequence[str],
 
 def ar1_forecast(model: DataFrame, keys: Sequence[str], h: int = 3) -> DataFrame:
     """``μ + φ^k (x_n − μ)`` for k = 1..h months after each series' last period."""
-    k = F.col("k")
+    k = F.col("_k")
     flog = F.col("mean") + F.pow(F.col("ar")[0], k) * (F.col("last_value") - F.col("mean"))
     return (model.filter(F.col("status") == "ok")
             .select(*keys, "mean", "ar", "last_value", "last_period",
-                    F.explode(F.sequence(F.lit(1), F.lit(h))).alias("k"))
+                    F.explode(F.sequence(F.lit(1), F.lit(h))).alias("_k"))
             .select(*keys, F.add_months("last_period", k).alias("period"),
                     flog.alias("forecast_log_revenue"),
                     F.expm1(flog).alias("forecast_revenue")))

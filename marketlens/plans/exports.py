@@ -1,9 +1,11 @@
 """Export jobs: dashboard tables, analysis extracts and forecasting outputs as
 CSV folders, plus reading the monthly sales export back.
 
-Shared inputs are materialised once in the job folder (the master table as
+Shared inputs are materialised once in a scratch folder (the master table as
 Parquet, small model results as checkpoints) and every export reads from
-there, so the raw tables are joined a single time per job.
+there, so the raw tables are joined a single time per job. A job's reports are
+all worked out before the first published folder is replaced: one that fails or
+is stopped while it computes leaves the last export as it was.
 """
 
 from __future__ import annotations
@@ -17,16 +19,30 @@ from marketlens.operators import models as MO
 from marketlens.operators import reports as R
 from marketlens.operators import series as S
 from marketlens.plans import forecasting as FP
-from marketlens.session import run_dir
+from marketlens.session import dataset_dir, run_dir, scratch_dir
 from marketlens.sources.files import MONTHLY_SALES_SCHEMA, read_csv_first, write_csv
 from marketlens.sources.tables import MarketTables
 
 _ORDER_COLS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp"]
 
 
-def _stored_master(t: MarketTables, out_dir: str) -> DataFrame:
-    M.master_table(t).write.mode("overwrite").parquet(f"{out_dir}/_master")
-    return t.spark.read.parquet(f"{out_dir}/_master")
+def _stored_master(t: MarketTables, scratch: str) -> DataFrame:
+    M.master_table(t).write.parquet(f"{scratch}/_master")
+    return t.spark.read.parquet(f"{scratch}/_master")
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame], scratch: str, out_dir: str) -> DataFrame:
+    """Work out all ``tables``, then replace their CSV folders in ``out_dir``; return the row counts.
+
+    Rows keep the order of their table.
+    """
+    for name, df in tables.items():
+        df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{scratch}/{name}")
+    written = []
+    for name, df in tables.items():
+        ready = spark.read.schema(df.schema.add("_row", "long")).parquet(f"{scratch}/{name}")
+        written.append((name, write_csv(ready.orderBy("_row").drop("_row"), f"{out_dir}/{name}")))
+    return spark.createDataFrame(written, "export_name string, row_count bigint")
 
 
 def _rfm_segments(t: MarketTables) -> DataFrame:
@@ -37,13 +53,9 @@ def _rfm_segments(t: MarketTables) -> DataFrame:
     return C.rfm_segments(C.rfm_scores(metrics)).checkpoint()
 
 
-def _report(spark: SparkSession, written: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(written, "export_name string, row_count bigint")
-
-
-def export_dashboard(t: MarketTables, out_dir: str) -> DataFrame:
+def export_dashboard(t: MarketTables, scratch: str, out_dir: str) -> DataFrame:
     """Write the eleven dashboard tables as CSV folders and report their row counts."""
-    master = _stored_master(t, out_dir)
+    master = _stored_master(t, scratch)
     facts = M.order_facts_from_master(master).checkpoint()
     segments = _rfm_segments(t)
     tables = {
@@ -62,17 +74,17 @@ def export_dashboard(t: MarketTables, out_dir: str) -> DataFrame:
         "rfm_segment_counts": C.rfm_segment_counts(segments),
         "rfm_segment_summary": C.rfm_segment_summary(segments),
     }
-    written = [(name, write_csv(df, f"{out_dir}/{name}")) for name, df in tables.items()]
-    return _report(t.spark, written)
+    return publish(t.spark, tables, scratch, out_dir)
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_dashboard(MarketTables(spark, data_dir), run_dir(spark, "dashboard"))
+    with scratch_dir(spark, "scratch") as scratch:
+        return export_dashboard(MarketTables(spark, data_dir), scratch, dataset_dir(spark, "dashboard", data_dir))
 
 
-def export_extracts(t: MarketTables, out_dir: str) -> DataFrame:
+def export_extracts(t: MarketTables, scratch: str, out_dir: str) -> DataFrame:
     """Write a 5,000-row master sample, monthly sales, segments and cancellations."""
-    master = _stored_master(t, out_dir)
+    master = _stored_master(t, scratch)
     sample = (M.master_output(master)
               .orderBy(F.asc_nulls_last("order_id"), F.asc_nulls_last("order_item_id"))
               .limit(5000))
@@ -84,15 +96,15 @@ def export_extracts(t: MarketTables, out_dir: str) -> DataFrame:
         "monthly_cancellations": R.monthly_cancellations(
             t.table("market_orders", ["order_id", "order_status", "order_purchase_timestamp"])),
     }
-    written = [(name, write_csv(df, f"{out_dir}/{name}")) for name, df in tables.items()]
-    return _report(t.spark, written)
+    return publish(t.spark, tables, scratch, out_dir)
 
 
 def export_eda_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_extracts(MarketTables(spark, data_dir), run_dir(spark, "extracts"))
+    with scratch_dir(spark, "scratch") as scratch:
+        return export_extracts(MarketTables(spark, data_dir), scratch, dataset_dir(spark, "extracts", data_dir))
 
 
-def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def export_forecasts(spark: SparkSession, data_dir: str, scratch: str, out_dir: str) -> DataFrame:
     """Write the model search, leaderboard, holdout comparison and future forecast.
 
     The prepared series and the fitted models are checkpointed once and
@@ -122,12 +134,12 @@ def export_forecasts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         "forecast_comparison": S.forecast_comparison(split, arima, keys),
         "future_forecast": future,
     }
-    written = [(name, write_csv(df, f"{out_dir}/{name}")) for name, df in tables.items()]
-    return _report(spark, written)
+    return publish(spark, tables, scratch, out_dir)
 
 
 def export_forecast_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_forecasts(spark, data_dir, run_dir(spark, "forecasts"))
+    with scratch_dir(spark, "scratch") as scratch:
+        return export_forecasts(spark, data_dir, scratch, dataset_dir(spark, "forecasts", data_dir))
 
 
 def read_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,13 +112,87 @@ def arima_fit(spark: SparkSession, data_dir: str,
     split = _split(spark, data_dir)
     if order == (1, 0, 0):
         return _fit(split).select(MODEL_COLUMNS)
-    return MO.arma_fits(_train_log(split), KEYS, [(p, q)])
+    return MO.arma_fits(_train_log(split), KEYS, [(p, q)]).select(MODEL_COLUMNS)
+
+
+def selected_models(train: DataFrame, keys: list[str]) -> DataFrame:
+    """The best ARMA model of each log-scale series, found once and kept.
+
+    The search is the costly part of everything that uses its models, so they are checkpointed.
+    """
+    return MO.best_arma(MO.arma_fits(train, keys, MO.arma_orders()), keys).checkpoint()
 
 
 def arima_selected_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and fit statistics of the order that the model search picks per state."""
-    fits = MO.arma_fits(_train_log(_split(spark, data_dir)), KEYS, MO.arma_orders())
-    return MO.best_arma(fits, KEYS).select(MODEL_COLUMNS)
+    return selected_models(_train_log(_split(spark, data_dir)), KEYS).select(MODEL_COLUMNS)
+
+
+def arima_selected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-month forecast of each state by the model that its own search picked."""
+    models = selected_models(_train_log(_split(spark, data_dir)), KEYS)
+    return MO.arma_forecast(models, KEYS, HORIZON).select(
+        *KEYS, "period", "p", "q", "forecast_log_revenue", "forecast_revenue")
+
+
+def arima_selected_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each state's chosen model leaves unexplained in its training months."""
+    train = _train_log(_split(spark, data_dir))
+    return MO.arma_residuals(train, selected_models(train, KEYS), KEYS)
+
+
+def arima_selected_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-three-month forecast of each state: the order chosen on training months, refitted on all."""
+    series = _series(spark, data_dir)
+    models = selected_models(_train_log(S.train_test_split(series, KEYS, HORIZON)), KEYS)
+    refitted = MO.arma_refit(S.log_transform(series), models, KEYS)
+    return MO.arma_forecast(refitted, KEYS, HORIZON).select(
+        *KEYS, F.col("period").alias("forecast_month"), "forecast_log_revenue",
+        F.round("forecast_revenue", 2).alias("forecast_revenue"), "p", "q", "mean", "ar", "ma", "sigma2", "loglik")
+
+
+def backtest(series: DataFrame, keys: list[str], shortest: int = 12) -> DataFrame:
+    """Compare the four forecasting models over many past months and forecast with each.
+
+    Every month from the ``shortest``-th on is taken once as the last known one: the
+    series up to it, with the next months to forecast, is a series of its own under the extra key
+    ``_known``, so all of them go through the same grouped fits at once. The last of
+    them has all months and gives the forecast that is still to come true.
+    """
+    months = (series.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("period", "value"))).alias("m"))
+              .withColumn("_n", F.size("m")))
+    # A series has one value per month, so its list is short.
+    origins = months.select("*", F.explode(F.array_distinct(F.concat(
+        F.when(F.col("_n") >= shortest + HORIZON, F.sequence(F.lit(shortest), F.col("_n") - HORIZON))
+        .otherwise(F.array().cast("array<int>")), F.array("_n")))).alias("_known"))
+    wanted = F.sequence(F.lit(1), F.col("_known") + HORIZON)
+    split = (origins.select(*keys, "_n", "_known", "m", F.explode(wanted).alias("_i"))
+             .select(*keys, "_n", "_known",
+                     F.add_months(F.col("m")[0]["period"], F.col("_i") - 1).alias("period"),
+                     F.get("m", F.col("_i") - 1)["value"].alias("value"),
+                     F.when(F.col("_i") <= F.col("_known"), "train").otherwise("test").alias("split")))
+    runs = [*keys, "_n", "_known"]
+    split = MO.spread_series(split, runs)
+    forecasts = holdout_forecasts(split, runs)
+    # After constant months the autoregressive model has nothing to fit and goes on with the constant.
+    forecasts["arima"] = (forecasts["naive"].withColumnRenamed("forecast_revenue", "_last")
+                          .join(forecasts["arima"], [*runs, "period"], "left")
+                          .select(*runs, "period", F.coalesce("forecast_revenue", "_last").alias("forecast_revenue")))
+    compared = S.forecast_comparison(split, _stacked(forecasts, runs), runs).checkpoint()
+    errors = S.forecast_accuracy(compared.filter("_known < _n"), keys).select(
+        *keys, "model", F.round("MAPE_percent", 2).alias("MAPE_percent"))
+    best = errors.groupBy(*keys).agg(F.min_by("model", F.struct(
+        F.col("MAPE_percent").isNull(), "MAPE_percent", "model")).alias("_best"))
+    future = compared.filter("_known = _n").select(
+        *keys, "model", F.col("period").alias("forecast_month"), F.round("forecast_revenue", 2).alias("forecast_revenue"))
+    return (future.join(errors, [*keys, "model"], "left").join(best, keys, "left")
+            .select(*keys, "model", "forecast_month", "forecast_revenue", "MAPE_percent",
+                    (F.col("model") == F.coalesce("_best", F.lit("arima"))).alias("chosen")))
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecasting model has served each state best, and its next three months by every model."""
+    return backtest(state_series(spark, data_dir), KEYS)
 
 
 def arima_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

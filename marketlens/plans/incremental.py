@@ -10,7 +10,6 @@ repaired by the next one, because orders it lost have no fingerprint there.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import facts as M
-from marketlens.session import job_dir
+from marketlens.session import dataset_dir
 from marketlens.sources.tables import MarketTables
 
 ORDER_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
@@ -72,5 +71,5 @@ def refresh_master(t: MarketTables, root: str, parts: int = PARTS) -> DataFrame:
 
 def refresh_master_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored master of a dataset folder and return it."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return M.master_output(refresh_master(MarketTables(spark, data_dir), job_dir(spark, f"master_refresh/{tag}")))
+    return M.master_output(refresh_master(MarketTables(spark, data_dir),
+                                          dataset_dir(spark, "master_refresh", data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.expressions import bad_time, parse_time
 from marketlens.operators import facts as M
 from marketlens.operators import quality as Q
-from marketlens.session import run_dir
+from marketlens.session import dataset_dir, run_dir
 from marketlens.sources.tables import SCHEMAS, TABLE_NAMES, TIME_COLUMNS, MarketTables
 
 
@@ -63,7 +63,7 @@ def load_typed_tables(t: MarketTables, out_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_typed_tables(MarketTables(spark, data_dir), run_dir(spark, "typed_tables"))
+    return load_typed_tables(MarketTables(spark, data_dir), dataset_dir(spark, "typed_tables", data_dir))
 
 
 def quarantine_orders(t: MarketTables, out_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ setting is missing the job stops with a clear message.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +37,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{job_dir(spark, name)}/{uuid.uuid4().hex}"
 
 
+def dataset_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The one folder where a job keeps its output for a dataset; each run replaces what is there."""
+    return f"{job_dir(spark, name)}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for one run's intermediate tables, removed when the run ends."""
+    path = run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are written for: adaptive execution with skew-join splitting."""
     return {

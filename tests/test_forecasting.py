@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import models as MO
 from marketlens.operators import numerics as N
 from marketlens.operators import series as S
+from marketlens.plans import forecasting as pf
 
 GOLDEN = [127482.37, 271239.32, 414330.95, 390812.40, 566851.40, 490050.37, 566299.08,
           645832.36, 701077.49, 751117.01, 1153364.20, 843078.29, 1077887.46, 966168.41,
@@ -184,3 +185,79 @@ def test_spread_series_keeps_fits_on_every_core(spark, golden):
     used = holt.select(F.spark_partition_id().alias("pid")).distinct().count()
     assert used > 1 or spark.sparkContext.defaultParallelism == 1
     assert holt.count() == 40 * 3
+
+
+# ---------------------------------------------------------------------------
+# Chosen models of any order
+
+
+def _covariances(ar, ma, n):
+    """Autocovariances of an ARMA process with unit shocks, from its moving-average form."""
+    psi = [1.0]
+    for k in range(1, 4000):
+        psi.append((ma[k - 1] if k <= len(ma) else 0.0) + sum(a * psi[k - 1 - i] for i, a in enumerate(ar) if k > i))
+    psi = np.array(psi)
+    return np.array([psi[:len(psi) - k] @ psi[k:] for k in range(n)])
+
+
+@pytest.mark.parametrize("ar, ma", [([0.7], []), ([], [0.5, -0.3]), ([0.5, -0.4, 0.2], [0.6]), ([0.3], [0.4, 0.2, -0.5])])
+def test_filter_equals_dense_gaussian_calculation(spark, ar, ma):
+    x = np.array([3.1, 2.0, 4.2, 3.9, 1.7, 2.2, 5.0, 4.1, 3.3, 2.8])
+    mean, n, h = 3.0, len(x), 5
+    g = _covariances(ar, ma, n + h)
+    cov = g[np.abs(np.subtract.outer(np.arange(n + h), np.arange(n + h)))]
+    expected = [x[t] - mean - cov[t, :t] @ np.linalg.solve(cov[:t, :t], x[:t] - mean) for t in range(n)]
+    ahead = mean + cov[n:, :n] @ np.linalg.solve(cov[:n, :n], x - mean)
+    errors, _, state = N.arma_filter(x, np.array([mean]), np.array([ar]), np.array([ma]))
+    assert np.allclose(errors[0], expected, atol=1e-8)
+    _, logdet = np.linalg.slogdet(cov[:n, :n])
+    quad = (x - mean) @ np.linalg.solve(cov[:n, :n], x - mean)
+    loglik, sigma2 = N.arma_loglik(x, np.array([mean]), np.array([ar]), np.array([ma]))
+    assert sigma2[0] == pytest.approx(quad / n)
+    assert loglik[0] == pytest.approx(-n / 2 * (np.log(2 * np.pi * quad / n) + 1) - logdet / 2)
+
+    model = spark.createDataFrame(
+        [("a", len(ar), len(ma), mean, ar, ma, state[0].tolist(), dt.date(2021, 11, 1), "ok"),
+         ("b", 1, 0, None, None, None, None, None, "failed")],
+        "k string, p int, q int, mean double, ar array<double>, ma array<double>, state array<double>, "
+        "last_period date, status string")
+    got = MO.arma_forecast(model, ["k"], h).orderBy("period").collect()
+    assert [r.period for r in got][:3] == [dt.date(2021, 12, 1), dt.date(2022, 1, 1), dt.date(2022, 2, 1)]
+    assert np.allclose([r.forecast_log_revenue for r in got], ahead, atol=1e-8)
+    series = spark.createDataFrame([("a", dt.date(2021, 2 + i, 1), float(v)) for i, v in enumerate(x)],
+                                   "k string, period date, value double")
+    residuals = MO.arma_residuals(series, model, ["k"]).orderBy("period").collect()
+    assert np.allclose([r.residual for r in residuals], expected, atol=1e-8)
+
+
+def test_refit_is_no_less_likely_than_the_known_model(spark):
+    rng = np.random.default_rng(5)
+    x = 8 + np.cumsum(rng.normal(size=23)) * 0.2
+    known = N.arma_fit(x[:20], 2, 2)
+    refit = N.arma_fit(x, 2, 2, start=(known["mean"], known["ar"], known["ma"]))
+    before, _ = N.arma_loglik(x, *(np.array([known[c]]) for c in ("mean", "ar", "ma")))
+    assert refit["loglik"] >= before[0] - 1e-3
+
+
+def _months(values, key="a"):
+    return [(key, dt.date(2020 + i // 12, i % 12 + 1, 1), float(v)) for i, v in enumerate(values)]
+
+
+def test_backtest_ranks_models_by_past_errors(spark):
+    rising = [100.0 + 10 * i for i in range(17)]
+    rows = _months(rising) + _months([5.0] * 17, "constant") + _months([0.0] * 17, "zero") + _months(rising[:13], "short")
+    series = spark.createDataFrame(rows, "k string, period date, value double")
+    got = {(r.k, r.model, r.forecast_month): r for r in pf.backtest(series, ["k"]).collect()}
+    assert len(got) == 4 * 4 * 3
+    # Last known months 12, 13 and 14, each followed by three more.
+    ape = [100 * 10 * step / rising[n + step - 1] for n in (12, 13, 14) for step in (1, 2, 3)]
+    naive = got["a", "naive", dt.date(2021, 6, 1)]
+    assert naive.MAPE_percent == pytest.approx(np.mean(ape), abs=0.006) and naive.forecast_revenue == 260.0
+    holt = got["a", "holt", dt.date(2021, 7, 1)]
+    assert holt.chosen and holt.forecast_revenue == pytest.approx(280.0) and holt.MAPE_percent == 0.0
+    constant = [r for (k, _, _), r in got.items() if k == "constant"]
+    assert {r.forecast_revenue for r in constant} == {5.0} and {r.MAPE_percent for r in constant} == {0.0}
+    assert {r.model for r in constant if r.chosen} == {"arima"}
+    for k in ("zero", "short"):
+        assert {r.MAPE_percent for (key, _, _), r in got.items() if key == k} == {None}
+        assert {m for (key, m, _), r in got.items() if key == k and r.chosen} == {"arima"}
