@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.operators import customers as C
 from marketlens.operators import facts as M
@@ -40,7 +41,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], scratch: str, out
         df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{scratch}/{name}")
     written = []
     for name, df in tables.items():
-        ready = spark.read.schema(df.schema.add("_row", "long")).parquet(f"{scratch}/{name}")
+        ready = spark.read.schema(StructType([*df.schema, StructField("_row", LongType())])).parquet(f"{scratch}/{name}")
         written.append((name, write_csv(ready.orderBy("_row").drop("_row"), f"{out_dir}/{name}")))
     return spark.createDataFrame(written, "export_name string, row_count bigint")
 
