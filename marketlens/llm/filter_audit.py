@@ -25,6 +25,8 @@ from marketlens.llm.text import join_per_key, read_table, stored, text_blocks
 
 #: Text of one matrix shard; a longer document has a shard of its own.
 SHARD_BYTES = 1 << 20
+#: Shards are read in whole files, so this bounds what a task holds.
+SHARDS_PER_FILE = 128
 #: The filters: too short, repetitive, too many capitals, symbols, copy of an earlier text.
 FILTERS = "ABCDE"
 
@@ -98,41 +100,23 @@ def document_term_matrix(docs: DataFrame, carried: list[str], bits: int = 63) ->
     to ``starts[i + 1]``. Words are bytes, case-sensitive. Repeated rows have a
     matrix row each; a null or empty text has an empty one.
     """
-    shards = stored(_local_shards(docs, carried))
+    shards = stored(_local_shards(docs, carried), SHARDS_PER_FILE)
     number, dictionary = _word_numbers(shards, bits)
-    joined = shards.select("shard", "rows", "starts", "columns", "counts", F.transform("words", number).alias("numbers"))
-    schema = T.StructType([*(f for f in joined.schema if f.name not in ("columns", "numbers")),
-                           T.StructField("terms", T.ArrayType(T.LongType()))])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = []
-            for columns, numbers in zip(batch["columns"], batch["numbers"]):
-                columns = columns.values.to_numpy()
-                terms.append(numbers.values.to_numpy()[columns] if len(columns) else columns)
-            yield pa.RecordBatch.from_arrays(
-                [*[batch[f.name] for f in schema if f.name != "terms"], pa.array(terms, pa.list_(pa.int64()))],
-                [f.name for f in schema])
-
-    return joined.mapInArrow(encode, schema), dictionary
+    terms = F.transform("columns", lambda column: number(F.get("words", column)))
+    return shards.select("shard", "rows", "starts", "counts", terms.alias("terms")), dictionary
 
 
 def word_totals(matrix: DataFrame) -> DataFrame:
     """Per document its carried columns, ``n_words`` (row sum) and ``n_distinct`` (entries of the row)."""
-    fields = matrix.schema["rows"].dataType.elementType.fields
-    schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())])
+    carried = matrix.schema["rows"].dataType.elementType.names
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, starts, counts, terms in zip(*(batch[c] for c in ("rows", "starts", "counts", "terms"))):
-                starts = starts.values.to_numpy()
-                sums = np.concatenate([[0], np.cumsum(counts.values.to_numpy())])[starts]
-                entries = np.arange(len(terms) + 1)[starts]
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.values.flatten(), pa.array(np.diff(sums), pa.int64()), pa.array(np.diff(entries), pa.int64())],
-                    schema.names)
+    def totals(row: Column, i: Column) -> Column:
+        start, size = F.get("starts", i), F.get("starts", i + 1) - F.get("starts", i)
+        n_words = F.aggregate(F.slice("counts", start + 1, size), F.lit(0).cast("bigint"), lambda n, count: n + count)
+        return F.struct(*[row[c].alias(c) for c in carried], n_words.alias("n_words"),
+                        size.cast("bigint").alias("n_distinct"))
 
-    return matrix.select("rows", "starts", "counts", "terms").mapInArrow(total, schema)
+    return matrix.select(F.inline(F.transform("rows", totals)))
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:

@@ -51,11 +51,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a new Parquet folder beside the checkpoints and read back: compact, without lineage."""
+def stored(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """``df`` written to a new Parquet folder beside the checkpoints and read back: compact, without lineage.
+
+    Set ``rows_per_file`` for rows of a megabyte or so, since a file is read in batches of thousands.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     path = f"{df.sparkSession.sparkContext.getCheckpointDir().rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
