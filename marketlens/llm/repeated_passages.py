@@ -93,7 +93,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     words also begin earlier: in a document with a smaller id, or earlier in the
     same one. All windows are judged on the input. Null and empty texts have no
     words and give an empty text. Ids are whole numbers and should not repeat;
-    rows that share one count as the same document. Other columns are left out.
+    rows that share one count as the same document. Texts without an id stay whole
+    and take nothing from others. Other columns are left out.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -151,7 +152,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 rows = block.word_rows[first]
                 new, _ = repeated_in_row(rows, hashes)
                 stays = new & _listed(rows, hashes, *_lists(batch["original"], start, block.rows))
-                gone = covered(first[~stays], window, len(block.word_rows))
+                no_id = batch["doc_id"].slice(start, block.rows).is_null().to_numpy(zero_copy_only=False)
+                gone = covered(first[~stays], window, len(block.word_rows)) & ~no_id[block.word_rows]
                 counts = np.bincount(block.word_rows, minlength=block.rows)
                 cuts = np.concatenate([[0], np.cumsum(counts)])
                 kept = []

@@ -87,6 +87,13 @@ def test_repeated_passages(docs):
     assert got == expected
 
 
+def test_texts_without_an_id_keep_their_passages(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, text), (None, text), (2, text), (5, text)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed, r.text) for r in repeated_passages.without_repeats(docs).collect())
+    assert got == [(0, 0, text), (0, 0, text), (2, 0, text), (5, 40, "")]
+
+
 def test_passages_are_found_by_doubling_levels(spark):
     assert [repeated_passages._levels(n) for n in (80, 20, 7)] == [[5, 10, 20, 40], [5, 10], []]
     words = [f"w{i}" for i in range(200)]
