@@ -212,7 +212,6 @@ def late_delivery_risk(features: DataFrame, since: str) -> DataFrame:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     start = F.lit(since).cast("timestamp_ntz")
     purchase = F.col("order_purchase_timestamp")
@@ -224,8 +223,9 @@ def late_delivery_risk(features: DataFrame, since: str) -> DataFrame:
     new = features.filter(purchase >= start)
     if 0 < late < n:
         model = LogisticRegression(regParam=1e-4, maxIter=50).fit(train)
-        scored = model.transform(vectors.transform(new)).withColumn(
-            "late_probability", vector_to_array("probability")[1])
+        # As an expression the plan holds numbers only, and no model object travels to the tasks.
+        score = sum((F.col(c) * float(w) for c, w in zip(DELAY_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+        scored = new.withColumn("late_probability", 1 / (1 + F.exp(-score)))
     else:
         scored = new.withColumn("late_probability", F.lit((late + 1) / (n + 2)))
     return scored.select("order_id", "late_probability", F.col("known_late").alias("is_late_delivery"))
