@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import secrets
+import warnings
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -77,13 +79,12 @@ def luhn_digit(digits: str) -> str:
 
 
 def _card(text: str, key: bytes, back: bool) -> str | None:
-    """Any card number with 13 to 19 digits; a right check digit stays right."""
+    """A card number with 13 to 19 digits and a right check digit, which stays right."""
     digits = re.sub(r"\D", "", text)
+    if digits[-1] != luhn_digit(digits[:-1]):
+        return None
     body = _permute_characters(digits[:-1], key, "card", back)
-    check = digits[-1]
-    # The distance from the right check digit is kept, so the step is reversible.
-    off = int(check) - int(luhn_digit(digits[:-1]))
-    filled = iter(body + str((int(luhn_digit(body)) + off) % 10))
+    filled = iter(body + luhn_digit(body))
     return re.sub(r"\d", lambda _: next(filled), text)
 
 
@@ -144,7 +145,7 @@ KINDS = (
     ("access_key", re.compile(r"(?<=\bAKIA)[0-9A-Z]{16}\b|(?<=(?ai:password=))\w{6,}"
                               r"|(?<=(?ai:token = \"))\w{16,}(?=\")"),
      ("akia", "password=", 'token = "'), _whole("key")),
-    ("card", re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
+    ("card", re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})"
                         r"(?![\w-])", re.A), _DIGITS, _card),
     ("address", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", re.A), _DIGITS, _address),
     ("date", re.compile(r"(?<![\w/.-])(?:\d{4}([-/])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-])", re.A), _DIGITS,
@@ -157,21 +158,21 @@ KINDS = (
 def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """A text with all personal data replaced, and how many values that were.
 
-    Digits that a kind has claimed are not looked at again by later kinds.
+    What one kind's pattern has matched is not looked at again by later kinds, also where
+    the check then fails: a long number with a wrong check digit holds no phone number.
     """
     lowered = text.lower()
-    found: list[tuple[int, int, str]] = []
+    found: list[tuple[int, int, str | None]] = []
     for kind, pattern, needs, replace in KINDS:
         if not any(part in lowered for part in needs):
             continue
         for m in pattern.finditer(text):
             if any(a < m.end() and m.start() < b for a, b, _ in found):
                 continue
-            new = replace(m[0], key, back)
-            if new is not None:
-                found.append((m.start(), m.end(), new))
+            found.append((m.start(), m.end(), replace(m[0], key, back)))
+    found = sorted(f for f in found if f[2] is not None)
     parts, at = [], 0
-    for start, end, new in sorted(found):
+    for start, end, new in found:
         parts += [text[at:start], new]
         at = end
     return "".join([*parts, text[at:]]), len(found)
@@ -204,8 +205,16 @@ def pseudonymized(docs: DataFrame, key: bytes, count_column: str | None = None)
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The secret key from the session's setting; without one, a public key fit for trials only."""
-    return spark.conf.get(KEY_SETTING, "public trial key").encode()[:64]
+    """The secret key from the session's setting.
+
+    Without the setting the key is random and kept nowhere: nobody can turn the
+    pseudonyms back, and equal values are linked within one result only.
+    """
+    secret = spark.conf.get(KEY_SETTING, None)
+    if not secret:
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms of this run can't be linked with other runs")
+        return secrets.token_bytes(64)
+    return blake2b(secret.encode()).digest()
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ GRAM = 5
 TELLING_SHARE = 0.03
 
 
+def folded(text: str | None) -> bytes:
+    """A text as the dictionaries know it: lower case in every script; a null text is empty."""
+    return (text or "").lower().encode()
+
+
 def _windows(text: bytes) -> list[bytes]:
     return [text[i:i + WINDOW_BYTES] for i in range(0, max(1, len(text)), WINDOW_STEP)]
 
@@ -93,7 +98,7 @@ class ToxicityModel:
 
 def _features(text: bytes, plain, toxic) -> list[float]:
     """Largest gains over all windows of a whole text, and the share of windows with a clear gain."""
-    gains = np.array([len(plain.compress(w)) - len(toxic.compress(w)) for w in _windows(text.lower())])
+    gains = np.array([len(plain.compress(w)) - len(toxic.compress(w)) for w in _windows(text)])
     top = np.sort(gains)[::-1][:3]
     return [1.0, top[0] / 8, top.sum() / 24, np.sqrt((gains >= 4).mean()), np.log1p((gains >= 4).sum())]
 
@@ -125,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
                for c in (0, 1)]
     # The sample has a fixed greatest size, so it may be sent to every task.
     sample = F.broadcast(classes[0].unionByName(classes[1]))
-    found = sorted((r.doc_id, r.toxic, (r.text or "").lower().encode())
+    found = sorted((r.doc_id, r.toxic, folded(r.text))
                    for r in docs.select("doc_id", "text").join(sample, "doc_id").collect())
     rng = np.random.default_rng(5)
     texts = {c: [t for _, label, t in found if label == c and t] for c in (0, 1)}
@@ -149,8 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
 def _scores(model: ToxicityModel | None, column: pa.Array, compressors) -> np.ndarray:
     if model is None:
         return np.zeros(len(column))
-    texts = column.fill_null("").cast(pa.large_binary())
-    x = np.array([_features(t.as_py(), *compressors) for t in texts]).reshape(len(column), -1)
+    x = np.array([_features(folded(t.as_py()), *compressors) for t in column]).reshape(len(column), -1)
     return 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
 
 

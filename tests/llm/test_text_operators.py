@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import (near_duplicates, packing, page_language, pseudonyms, quality_rules,
                             repeated_passages, similar_vectors, source_mixing, toxicity, url_filter)
@@ -238,6 +239,33 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert pseudonyms.luhn_digit(card[:-1]) == card[-1]
 
 
+def test_only_valid_card_numbers_are_replaced():
+    # Made-up numbers: the first two have a right check digit, a time in milliseconds and a part number don't.
+    text = "4539148803436467 4539 1488 0343 6467 1700000000001 4539 1488 0343 6468 +4915112345678"
+    new, n = pseudonyms.pseudonymize(text, KEY)
+    assert n == 3 and new[36:71] == text[36:71] and new[72:] != text[72:]
+    assert new[:16] == new[17:36].replace(" ", "") != text[:16]
+    assert pseudonyms.luhn_digit(new[:15]) == new[15]
+    assert pseudonyms.pseudonymize(new, KEY, back=True)[0] == text
+
+
+def test_pseudonyms_without_a_set_key_cannot_be_guessed(spark):
+    before = spark.conf.get(pseudonyms.KEY_SETTING, None)
+    try:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+        with pytest.warns(UserWarning, match="not set"):
+            assert pseudonyms.session_key(spark) != pseudonyms.session_key(spark)
+        keys = set()
+        for end in "ab":  # two long keys that differ only in their last letter
+            spark.conf.set(pseudonyms.KEY_SETTING, "k" * 80 + end)
+            keys |= {pseudonyms.session_key(spark), pseudonyms.session_key(spark)}
+        assert len(keys) == 2
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+        if before:
+            spark.conf.set(pseudonyms.KEY_SETTING, before)
+
+
 def test_secrets_are_found_in_any_case():
     # Made-up secrets; those of the second text have no digits.
     for text, secrets in (('token = "0a1b2c3d4e5f60718293" password=hunter22', ("0a1b2c3d4e5f60718293", "hunter22")),
@@ -277,6 +305,22 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.without_toxic(docs, None).count() == len(rows)
 
 
+def test_toxicity_ignores_letter_case_in_every_script(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeinrst", k=5)) for _ in range(200)]
+    rows = []
+    for i in range(300):
+        text = rng.choices(words, k=60)
+        if i % 3 == 0:
+            text[20] = text[40] = "žluťoučkýďábel"  # an insult made up for this test
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs)
+    plain = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    upper = {r.doc_id: r.score for r in toxicity.score(docs.withColumn("text", F.upper("text")), model).collect()}
+    assert plain == upper and np.mean([(plain[i] >= 0.5) == bool(t) for i, _, t in rows]) > 0.95
+
+
 def test_url_rules(spark):
     cases = {"http://A.example.ORG/es/x": ("a.example.org", "/es/x", "example.org/es/", "block"),
              "https://example.org/en/17?q=/es/": ("example.org", "/en/17", "example.org/en/1", "block"),
