@@ -116,6 +116,16 @@ class MarketTables:
             self._checked.add(name)
         return self.spark.read.schema(schema).parquet(self.location(name))
 
+    def files(self, name: str) -> DataFrame | None:
+        """``path``, ``length`` and ``modificationTime`` of the table's stored files, whose content isn't read.
+
+        None for a table that was given as a frame.
+        """
+        if name in self._frames:
+            return None
+        return (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(self.location(name)).select("path", "length", "modificationTime"))
+
     def table(self, name: str, columns: Iterable[str] | None = None,
               where: Callable[[DataFrame], Column] | Column | None = None) -> DataFrame:
         """Distinct rows of ``name`` restricted to ``columns``, times parsed.

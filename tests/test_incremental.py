@@ -87,6 +87,50 @@ def test_master_refresh_takes_up_new_rows(spark, odd):
     _same(I.refresh_master(whole.with_frames(**dealt), root, 4), M.master_table(whole))
 
 
+def test_master_refresh_reads_new_files_only(spark, odd, monkeypatch):
+    land, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in ("customers", "products", "sellers", "category_translation"):
+        os.symlink(f"{odd}/{name}.parquet", f"{land}/{name}.parquet")
+    for name in I.ORDER_TABLES:
+        os.mkdir(f"{land}/{name}.parquet")
+
+    def arrive(name, k):
+        table = pq.read_table(f"{odd}/{name}.parquet")
+        step = -(-table.num_rows // 3)
+        pq.write_table(table.slice(k * step, step), f"{land}/{name}.parquet/{k}.parquet")
+
+    def refreshed():
+        return I.refresh_master(MarketTables(spark, land), root, 4)
+
+    full = []
+    fingerprints = I.order_fingerprints
+
+    def watched(t):
+        full.append(t.files("market_orders") is not None)
+        return fingerprints(t)
+
+    monkeypatch.setattr(I, "order_fingerprints", watched)
+    for name, k in (("order_items", 0), ("order_items", 2), ("order_payments", 1), ("order_reviews", 0),
+                    ("market_orders", 0), ("market_orders", 1)):
+        arrive(name, k)
+    _same(refreshed(), M.master_table(MarketTables(spark, land)))
+    # Late items, payments and reviews of known orders, and orders whose items came first.
+    for name, k in (("order_items", 1), ("order_payments", 0), ("order_payments", 2), ("order_reviews", 1),
+                    ("market_orders", 2)):
+        arrive(name, k)
+    _same(refreshed(), M.master_table(MarketTables(spark, land)))
+    assert full == [True, False]
+    _same(refreshed(), M.master_table(MarketTables(spark, land)))
+    assert full == [True, False]  # nothing new: no rows were read
+    # A stopped refresh leaves an empty ledger and may lose a part of the master; the next one restores it.
+    I._write_ledger(spark, f"{root}/files", set())
+    part = next(p for p in os.listdir(f"{root}/master") if p.startswith("part="))
+    os.rename(f"{root}/master/{part}", f"{root}/lost")
+    arrive("order_reviews", 2)
+    _same(refreshed(), M.master_table(MarketTables(spark, odd)))
+    assert full == [True, False, True]
+
+
 def test_time_text_with_a_line_break_is_no_time(spark):
     rows = spark.createDataFrame([("2021-01-01 00:00:00",), ("2021-01-01 00:00:00\n",)], "t string")
     assert [r[0] is None for r in rows.select(parse_time("t")).collect()] == [False, True]
