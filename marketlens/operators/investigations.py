@@ -7,19 +7,24 @@ as Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-from marketlens.functions.expressions import DELIVERED, floor_days
-from marketlens.operators.facts import delivery_features
+from marketlens.functions.expressions import DELIVERED, calendar_days, cents, floor_days, month_start
+from marketlens.operators.facts import delivery_features, item_totals, review_summary
 
 EARTH_RADIUS_KM = 6371.0
 #: Points outside this box, drawn a little wider than the country, don't count towards a prefix's centre.
 CENTER_BOX = {"lat_min": -34.0, "lat_max": 6.0, "lng_min": -74.0, "lng_max": -34.0}
 #: A letter with the letters and combining marks that follow it.
 REVIEW_WORD = r"\p{L}[\p{L}\p{M}]*"
+#: What may lower or raise an order's review score.
+SCORE_FACTORS = ("is_late_delivery", "delivery_days", "product_revenue", "freight_revenue", "total_items")
 
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -229,3 +234,126 @@ def late_delivery_risk(features: DataFrame, since: str) -> DataFrame:
     else:
         scored = new.withColumn("late_probability", F.lit((late + 1) / (n + 2)))
     return scored.select("order_id", "late_probability", F.col("known_late").alias("is_late_delivery"))
+
+
+def delivery_promises(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame,
+                      since: str, percent: int = 95) -> DataFrame:
+    """Per route between two states: the days within which ``percent`` % of past orders arrived, tested on later ones.
+
+    Orders bought before the day ``since`` are the past. An order counts once for
+    each state that its sellers are in. Orders are first counted per route and
+    number of days, so the windows only see that histogram, however busy a route is.
+    """
+    route = ["seller_state", "customer_state"]
+    states = (items.join(sellers.filter(F.col("seller_state").isNotNull()), "seller_id")
+              .select("order_id", "seller_state").distinct())
+    bought, arrived, promised = (F.col(f"order_{c}") for c in (
+        "purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"))
+    past = bought < F.lit(since).cast("timestamp_ntz")
+    shipped = (orders.filter((F.col("order_status") == DELIVERED) & bought.isNotNull() & arrived.isNotNull()
+                             & promised.isNotNull())
+               .join(customers.filter(F.col("customer_state").isNotNull()), "customer_id"))
+    by_days = (shipped.join(states, "order_id").groupBy(*route, calendar_days(bought, arrived).alias("days"))
+               .agg(F.count_if(past).alias("past"), F.count_if(~past).alias("test"),
+                    F.count_if(~past & (F.to_date(arrived) <= F.to_date(promised))).alias("in_time"),
+                    F.sum(F.when(~past, calendar_days(bought, promised))).alias("promised_days")))
+    whole = Window.partitionBy(*route)
+    so_far = whole.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    enough = ((F.col("past_orders") > 0)
+              & (F.sum("past").over(so_far) * 100 >= F.col("past_orders") * percent))
+    tested = (by_days.withColumn("past_orders", F.sum("past").over(whole))
+              .withColumn("enough", enough)
+              .withColumn("promise_days", F.min(F.when(F.col("enough"), F.col("days"))).over(whole)))
+    test, hundred = F.sum("test"), F.lit(100.0)
+    kept = F.sum(F.when(F.col("days") <= F.col("promise_days"), F.col("test")).otherwise(0))
+    return tested.groupBy(*route).agg(
+        F.sum("past").alias("past_orders"), F.min("promise_days").alias("promise_days"), test.alias("test_orders"),
+        F.when(F.min("promise_days").isNotNull(), F.try_divide(hundred * kept, test)).alias("promise_kept_pct"),
+        F.try_divide(hundred * F.sum("in_time"), test).alias("estimate_kept_pct"),
+        F.try_divide(F.sum("promised_days").cast("double"), test).alias("avg_estimated_days"))
+
+
+def revenue_change_causes(orders: DataFrame, items: DataFrame, categories: DataFrame,
+                          first_month: str, last_month: str) -> DataFrame:
+    """Each category's change in monthly revenue, split into volume, price and mix.
+
+    Volume is the change in units at the category's earlier mean price; price is
+    what products sold in both months gained per unit; mix is the rest. Without
+    sales in the month before, all of the change is volume. ``categories`` has
+    ``product_id`` and ``category``; items of other products are ``Unknown``.
+    Every product's month is counted once as itself and once as the month before
+    the next, so two groupings do and neither a window nor a self-join is needed.
+    """
+    sold = (orders.filter((F.col("order_status") == DELIVERED) & F.col("order_purchase_timestamp").isNotNull())
+            .select("order_id", month_start("order_purchase_timestamp").alias("order_month")))
+    monthly = (items.filter(F.col("price").isNotNull()).join(sold, "order_id").groupBy("product_id", "order_month")
+               .agg(F.count(F.lit(1)).alias("units"), F.sum(cents("price")).alias("cents")))
+    none = F.lit(0).cast("bigint")
+    now = monthly.select("product_id", "order_month", "units", "cents", none.alias("units0"), none.alias("cents0"))
+    before = monthly.select("product_id", F.add_months("order_month", 1).alias("order_month"), none.alias("units"),
+                            none.alias("cents"), F.col("units").alias("units0"), F.col("cents").alias("cents0"))
+    sums = [F.sum(c).alias(c) for c in ("units", "cents", "units0", "cents0")]
+    products = (now.unionByName(before)
+                .filter(F.col("order_month").between(F.lit(first_month).cast("date"), F.lit(last_month).cast("date")))
+                .groupBy("product_id", "order_month").agg(*sums))
+    dearer = F.when((F.col("units") > 0) & (F.col("units0") > 0),
+                    F.col("cents") - F.col("units") * F.col("cents0") / F.col("units0")).otherwise(0.0)
+    change = (F.col("cents") - F.col("cents0")).cast("double")
+    new = F.col("units0") == 0
+    volume = F.when(new, change).otherwise(
+        (F.col("units") - F.col("units0")) * F.try_divide(F.col("cents0").cast("double"), F.col("units0")))
+    per_category = (products.join(categories, "product_id", "left")
+                    .groupBy(F.coalesce("category", F.lit("Unknown")).alias("category"), "order_month")
+                    .agg(*sums, F.sum(dearer).alias("price"))
+                    .withColumn("volume", volume))
+
+    def amount(c: Column) -> Column:
+        return F.round(c / 100.0, 6) + F.lit(0.0)  # no negative zero
+
+    return per_category.select(
+        "category", "order_month", F.col("units").alias("total_items"), (F.col("cents") / 100.0).alias("total_revenue"),
+        (change / 100.0).alias("revenue_change"), amount(F.col("volume")).alias("volume_effect"),
+        amount(F.when(new, 0.0).otherwise(F.col("price"))).alias("price_effect"),
+        amount(F.when(new, 0.0).otherwise(change - F.col("volume") - F.col("price"))).alias("mix_effect"))
+
+
+def _least_squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Coefficients and standard errors from the moments of all orders."""
+    for moments in batches:
+        for row in moments.itertuples(index=False):
+            k, n = len(SCORE_FACTORS), row.n
+            coefficient = error = [None] * (k + 1)
+            if n > k + 1:
+                mean, both = np.array(row.means, float), np.array(row.covariances, float).reshape(k + 1, k + 1)
+                spread = np.sqrt(np.diag(both)[:k])
+                scale = np.where(spread > 0, spread, 1.0)
+                correlation = both[:k, :k] / np.outer(scale, scale)
+                if spread.min() > 0 and np.linalg.eigvalsh(correlation)[0] > 1e-9:
+                    inverse = np.linalg.inv(correlation) / np.outer(scale, scale)
+                    slopes = inverse @ both[:k, k]
+                    rest = max(0.0, both[k, k] - slopes @ both[:k, k]) / (n - k - 1)
+                    coefficient = [mean[k] - slopes @ mean[:k], *slopes]
+                    error = [np.sqrt(rest * (1 + mean[:k] @ inverse @ mean[:k])), *np.sqrt(rest * np.diag(inverse))]
+            yield pd.DataFrame({"factor": ["constant", *SCORE_FACTORS], "coefficient": pd.Series(coefficient, dtype=float),
+                                "std_error": pd.Series(error, dtype=float), "total_orders": n})
+
+
+def review_score_drivers(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much each factor changes an order's review score while the others are held equal.
+
+    Ordinary least squares over delivered orders. Spark sums up means and
+    covariances in one pass; what is left to solve has six unknowns, whatever
+    the number of orders. Dependent factors or too few orders give NULLs.
+    """
+    times = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    delivered = delivery_features(orders.filter(F.col("order_status") == DELIVERED).dropna(subset=list(times)))
+    rows = (delivered.join(item_totals(items), "order_id")
+            .join(review_summary(reviews).filter(F.col("avg_review_score").isNotNull()), "order_id"))
+    names = [*SCORE_FACTORS, "avg_review_score"]
+    rows = rows.select([F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+    pairs = {(a, b): F.covar_pop(a, b) for i, a in enumerate(names) for b in names[i:]}
+    moments = rows.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in names]).alias("means"),
+                       F.array(*[pairs.get((a, b), pairs.get((b, a))) for a in names for b in names])
+                       .alias("covariances"))
+    return moments.mapInPandas(_least_squares,
+                               "factor string, coefficient double, std_error double, total_orders bigint")

@@ -496,3 +496,48 @@ def category_reviews(t: MarketTables, threshold: int = 100) -> DataFrame:
                     round2(F.try_divide("scores", "scored")).alias("avg_score"),
                     "five_star", "one_star")
             .orderBy(F.desc_nulls_last("avg_score"), "category"))
+
+
+def sales_cube(t: MarketTables) -> DataFrame:
+    """Delivered sales by month, customer state and category, with every subtotal; a summed-up dimension is NULL.
+
+    Month, state and buyer belong to the order. Rows are therefore summed per
+    order, and per order and category, before they are grouped; orders are then
+    counted as rows, and buyers are the only distinct count.
+    """
+    orders = t.table("market_orders", ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
+                     where=_delivered())
+    orders = (orders.filter(F.col("order_purchase_timestamp").isNotNull())
+              .join(t.table("customers", ["customer_id", "customer_unique_id", "customer_state"]), "customer_id", "left")
+              .select("order_id", "customer_unique_id", month_start("order_purchase_timestamp").alias("order_month"),
+                      F.coalesce("customer_state", F.lit("Unknown")).alias("customer_state")))
+    items = t.table("order_items", ["order_id", "order_item_id", "product_id", "price", "freight_value"])
+    by_category = (items.join(product_categories(t), "product_id", "left")
+                   .groupBy("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
+                   .agg(F.count(F.lit(1)).alias("items"),
+                        F.sum(cents("price") + cents("freight_value")).alias("cents"))
+                   .join(orders, "order_id")
+                   .join(review_summary(t.table("order_reviews", ["order_id", "review_score"])), "order_id", "left"))
+    whole = (by_category.groupBy("order_id", "order_month", "customer_state", "customer_unique_id")
+             .agg(F.sum("items").alias("items"), F.sum("cents").alias("cents"),
+                  F.first("avg_review_score").alias("avg_review_score"))
+             .withColumn("category", F.lit(None).cast("string")))
+    month, state, category = "order_month", "customer_state", "category"
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return (rows.groupingSets([[month, state, category], [month, category], [state, category], [category]],
+                                  month, state, category)
+                .agg(F.count(F.lit(1)).alias("total_orders"),
+                     F.countDistinct("customer_unique_id").alias("total_customers"),
+                     F.sum("items").alias("total_items"),
+                     (F.coalesce(F.sum("cents"), F.lit(0)) / 100.0).alias("total_revenue"),
+                     F.avg("avg_review_score").alias("avg_review_score")))
+
+    return totals(by_category).unionByName(totals(whole))
+
+
+def product_categories(t: MarketTables) -> DataFrame:
+    """``product_id`` and ``category`` (English name, else the original, else ``Unknown``) of every product."""
+    return (t.table("products", ["product_id", "product_category_name"])
+            .join(t.table("category_translation"), "product_category_name", "left")
+            .select("product_id", category_label().alias("category")))

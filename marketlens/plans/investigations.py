@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import DELIVERED
 from marketlens.operators import investigations as I
+from marketlens.operators.reports import product_categories
 from marketlens.sources.tables import MarketTables
 
 #: Orders bought from this day on are scored by the model of late deliveries; it learns from earlier ones.
 RISK_SINCE = "2021-07-01"
+#: Delivery promises come from orders bought before this day and are tested on later ones.
+PROMISES_TESTED_SINCE = "2021-07-01"
+#: Months whose change in revenue is explained.
+CHANGE_MONTHS = ("2019-12-01", "2021-09-01")
 
 _TIMES = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
 
@@ -71,3 +76,29 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         t.table("customers", ["customer_id", "customer_state"]),
         t.table("sellers", ["seller_id", "seller_state"]))
     return I.late_delivery_risk(features, RISK_SINCE)
+
+
+def delivery_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery times that routes between states can promise, beside the dates promised today."""
+    t = MarketTables(spark, data_dir)
+    return I.delivery_promises(
+        _delivered(t, "customer_id", *_TIMES), t.table("order_items", ["order_id", "order_item_id", "seller_id"]),
+        t.table("customers", ["customer_id", "customer_state"]), t.table("sellers", ["seller_id", "seller_state"]),
+        PROMISES_TESTED_SINCE)
+
+
+def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue changed from month to month."""
+    t = MarketTables(spark, data_dir)
+    return I.revenue_change_causes(
+        _delivered(t, "order_purchase_timestamp"),
+        t.table("order_items", ["order_id", "order_item_id", "product_id", "price"]), product_categories(t),
+        *CHANGE_MONTHS)
+
+
+def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late and slow delivery cost in review score, other things being equal."""
+    t = MarketTables(spark, data_dir)
+    return I.review_score_drivers(
+        _delivered(t, *_TIMES), t.table("order_items", ["order_id", "order_item_id", "price", "freight_value"]),
+        t.table("order_reviews", ["order_id", "review_score"]))

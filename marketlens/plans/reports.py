@@ -204,3 +204,8 @@ def review_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_reviews(tables(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table from which a dashboard reads right counts for any choice of month, state and category."""
+    return R.sales_cube(tables(spark, data_dir))

@@ -39,6 +39,9 @@ JOBS = {
     "products_bought_together": pv.products_bought_together,
     "seller_delay_causes": pv.seller_delay_causes,
     "delivery_distance": pv.delivery_distance,
+    "delivery_promises": pv.delivery_promises,
+    "revenue_change_causes": pv.revenue_change_causes,
+    "sales_cube": pr.sales_cube,
     "complaint_words": pv.complaint_words,
 }
 
