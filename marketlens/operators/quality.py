@@ -87,7 +87,7 @@ def duplicate_key_counts(t: MarketTables) -> DataFrame:
                                                   F.lit(None).cast("bigint").alias("duplicate_count")))
             continue
         df = t._frames[table] if table in t._frames else t.spark.read.parquet(t.location(table))
-        distinct_values = F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
+        distinct_values = F.count_distinct(col) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
         frames.append(df.agg((F.count(F.lit(1)) - distinct_values).alias("duplicate_count"))
                       .select(F.lit(label).alias("key_column"),
                               F.col("duplicate_count").cast("bigint")))

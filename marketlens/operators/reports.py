@@ -88,17 +88,15 @@ def kpi_overall(t: MarketTables) -> DataFrame:
 def kpi_executive(master: DataFrame) -> DataFrame:
     """Eight measures over delivered master rows, unrounded, as metric rows."""
     rows = master.filter(_delivered())
-    item_level = rows.agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.countDistinct("seller_id").alias("sellers"),
-        F.countDistinct("product_id").alias("products"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum("order_value").alias("revenue"))
+    # An order has one account, so both are counted per order; items are only read for sellers and products.
     order_level = (rows.groupBy("order_id")
-                   .agg(F.sum("order_value").alias("value"),
-                        F.min("avg_review_score").alias("score"))
-                   .agg(F.avg(F.col("value").cast("double")).alias("aov"), F.avg("score").alias("score")))
+                   .agg(F.min("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("items"),
+                        F.sum("order_value").alias("value"), F.min("avg_review_score").alias("score"))
+                   .agg(F.count("order_id").alias("orders"), F.countDistinct("customer_id").alias("customers"),
+                        F.coalesce(F.sum("items"), F.lit(0)).alias("items"), F.sum("value").alias("revenue"),
+                        F.avg(F.col("value").cast("double")).alias("aov"), F.avg("score").alias("score")))
+    item_level = rows.agg(F.countDistinct("seller_id").alias("sellers"),
+                          F.countDistinct("product_id").alias("products"))
     return _metric_rows(item_level.crossJoin(F.broadcast(order_level)), [
         ("Total delivered orders", "orders"),
         ("Total unique customers", "customers"),

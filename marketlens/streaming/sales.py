@@ -68,8 +68,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files: str | None
     return stream.option("pathGlobFilter", files).parquet(folder)
 
 
-def order_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Union the three streams into one stream of tagged per-order rows."""
+def order_events(orders: DataFrame, items: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
+    """Union the streams into one stream of tagged per-order rows."""
     n = F.lit(None)
     o = orders.select("order_id", F.lit("o").alias("kind"), "order_status",
                       F.col("order_purchase_timestamp").alias("purchase"),
@@ -80,6 +80,8 @@ def order_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> Dat
                      n.cast("string").alias("purchase"), F.col("order_item_id").alias("item_id"),
                      cents("price").alias("price_cents"), cents("freight_value").alias("freight_cents"),
                      n.cast("string").alias("review_id"), n.cast("int").alias("score"))
+    if reviews is None:
+        return o.unionByName(i)
     r = reviews.select("order_id", F.lit("r").alias("kind"), n.cast("string").alias("order_status"),
                        n.cast("string").alias("purchase"), n.cast("int").alias("item_id"),
                        n.cast("long").alias("price_cents"), n.cast("long").alias("freight_cents"),
@@ -200,15 +202,16 @@ def _merge_snapshot(sink: str):
 
 
 def run_bucketed_sales(spark: SparkSession, folder: str, work: str, grain: str,
-                       files: dict[str, str] | None = None) -> None:
+                       files: dict[str, str] | None = None, reviews: bool = True) -> None:
     """Run the stream over all available input, updating the snapshot sink as it goes.
 
-    ``files`` maps a table name to a file-name glob inside ``folder``.
+    ``files`` maps a table name to a file-name glob inside ``folder``. Without
+    ``reviews`` their table isn't read and the score sums stay 0.
     """
     files = files or {}
     events = order_events(
         *[read_stream(spark, folder, name, files.get(name))
-          for name in ("market_orders", "order_items", "order_reviews")])
+          for name in ("market_orders", "order_items", "order_reviews")[:3 if reviews else 2]])
     q = (order_deltas(events, grain).writeStream
          .foreachBatch(_merge_snapshot(f"{work}/snapshots"))
          .option("checkpointLocation", f"{work}/checkpoint")

@@ -202,3 +202,57 @@ def test_geolocation_profile(spark):
     assert (p["top_city"], p["states"], p["out_of_bounds_rows"]) == ("sao paulo", 2, 1)
     assert (p["center_lat"], p["center_lng"]) == (-11.0, -41.0)
     assert got[None]["rows"] == 1 and got[None]["top_city"] == "x"
+
+
+def test_new_and_returning_buyers(spark):
+    # Person p1 buys with two accounts; p2 has an order without a purchase time; account c9 is unknown.
+    t = frames(spark, customers=[customer("c1", "p1"), customer("c2", "p1"), customer("c3", "p2")],
+               market_orders=[order("o1", "c1", bought="2021-01-31 23:59:59"), order("o2", "c2", bought="2021-03-01 00:00:00"),
+                              order("o3", "c3", bought="n/a"), order("o4", "c3", bought="2021-03-05 08:00:00"),
+                              order("o5", "c9"), order("o6", "c3", status="canceled", bought="2020-12-01 00:00:00")])
+    orders, customers = t.table("market_orders"), t.table("customers")
+    assert [tuple(r) for r in C.new_vs_returning(orders, customers).collect()] == [
+        (None, 0, 0, 1), ("2021-01", 1, 0, 1), ("2021-03", 1, 1, 2)]
+    assert [tuple(r) for r in C.retention_summary(orders, customers).collect()] == [
+        ("One-time buyers", 0.0), ("Repeat buyers", 2.0), ("Total unique customers", 2.0), ("Repeat rate (%)", 100.0)]
+
+
+def test_missing_values_per_column(spark):
+    t = frames(spark, order_payments=[{"order_id": "", "payment_sequential": 1, "payment_type": "card",
+                                       "payment_installments": 1, "payment_value": v} for v in (1, None, None)],
+               geolocation=[{"geolocation_zip_code_prefix": 1, "geolocation_lat": v, "geolocation_lng": 1.0,
+                             "geolocation_city": "x", "geolocation_state": "AA"} for v in (float("nan"), 2.0)],
+               market_orders=[{**order("o1", bought="2021-02-30 00:00:00"), "order_approved_at": "2021-01-01 00:00:00",
+                               "order_delivered_carrier_date": ""}])
+    assert [tuple(r) for r in Q.missing_summary(t).collect()] == [
+        ("geolocation", "geolocation_lat", 1, 50.0),
+        ("market_orders", "order_delivered_carrier_date", 1, 100.0),
+        ("market_orders", "order_purchase_timestamp", 1, 100.0),
+        ("order_payments", "payment_value", 2, 66.67)]
+
+
+def test_states_by_revenue(spark):
+    t = frames(spark, customers=[customer("c1", "p1", "AA"), customer("c2", "p1", "BB"), customer("c3", "p2", "BB")],
+               market_orders=[order("o1", "c1"), order("o2", "c2"), order("o3", "c3"), order("o4", "c9")],
+               order_items=[item("o1"), item("o1", 2), item("o2", price=100), item("o4", price=999)],
+               order_reviews=[{"order_id": "o2", "review_id": "r1", "review_score": 4},
+                              {"order_id": "o3", "review_id": "r2", "review_score": 1}])
+    # o3 has no items and so a value of 0; o4 belongs to no known account.
+    assert [tuple(r) for r in R.customer_state_analysis(M.order_facts(t)).collect()] == [
+        ("BB", 2, 2, 102.0, 51.0, 2.5), ("AA", 1, 1, 24.0, 24.0, None)]
+
+
+def test_empty_tables_have_no_duplicate_keys(spark):
+    assert {r.duplicate_count for r in Q.duplicate_key_counts(frames(spark)).collect()} == {0}
+
+
+def test_executive_measures(spark):
+    t = frames(spark, customers=[customer("c1", "p1"), customer("c2", "p1")],
+               market_orders=[order("o1", "c1"), order("o2", "c2"), order("o3", "c2"), order("o4", status="shipped")],
+               order_items=[item("o1"), item("o1", 2, product="p2"), item("o2", seller="s2"), item("o4", seller="s3")],
+               order_reviews=[{"order_id": "o1", "review_id": "r1", "review_score": 2},
+                              {"order_id": "o3", "review_id": "r2", "review_score": 5}])
+    # The order without items is one row of value 0.
+    assert [r["value"] for r in R.kpi_executive(M.master_table(t)).collect()] == [3, 2, 2, 2, 4, 36, 12, 3.5]
+    assert [r["value"] for r in R.kpi_executive(M.master_table(frames(spark))).collect()] == [
+        0, 0, 0, 0, 0, None, None, None]

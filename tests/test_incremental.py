@@ -64,6 +64,19 @@ def test_streams_survive_restart_and_match_batch(spark, odd):
           pr.order_status_summary(spark, odd))
 
 
+def test_daily_revenue_stream_reads_orders_and_items_only(spark, odd):
+    land, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for wave in ([1, 2], [0, 3]):
+        for table in ("order_items", "market_orders"):
+            _land(odd, land, table, 4, wave if table == "order_items" else [3 - k for k in wave])
+        ST.run_bucketed_sales(spark, land, work, "day", {t: f"{t}-*.parquet" for t in TABLES}, reviews=False)
+    t = MarketTables(spark, odd)
+    days = (t.table("market_orders", where=F.col("order_status") == "delivered").join(t.table("order_items"), "order_id")
+            .groupBy(F.to_date("order_purchase_timestamp").alias("order_date")).agg(
+                F.countDistinct("order_id"), F.sum(F.col("price") + F.col("freight_value")).cast("double")))
+    _same(ST.daily_revenue_view(ST.latest_snapshot(spark, work)), days.where("order_date is not null"))
+
+
 def test_streams_read_tables_stored_as_folders(spark, odd):
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.mkdir(f"{land}/market_orders.parquet")
