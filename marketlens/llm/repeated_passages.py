@@ -125,12 +125,16 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     levels, seen_once = _levels(window), None
     texts = docs.withColumn("single", F.lit(None).cast("array<bigint>"))
     for i, length in enumerate(levels):
-        counted = checkpointed(texts.mapInArrow(shorter(length, levels[:i]), hashed).groupBy("hash").agg(
-            F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")))
+        last = i == len(levels) - 1
+        counted = texts.mapInArrow(shorter(length, levels[:i]), hashed).groupBy("hash").agg(
+            F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+        if not last:
+            counted = checkpointed(counted)
         once = counted.where("n = 1").select("doc_id", "hash")
         seen_once = once if seen_once is None else seen_once.unionByName(once)
         texts = docs.join(per_document(seen_once, "single"), "doc_id", "left")
-        if counted.where("n > 1").isEmpty():
+        # The last level runs as part of the result, so that Spark moves the texts to their ids once for both.
+        if not last and counted.where("n > 1").isEmpty():
             levels = levels[:i + 1]
             break
 
