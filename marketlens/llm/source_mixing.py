@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import checkpointed, read_table, word_count
+from marketlens.llm.text import checkpointed, read_table, stored, word_count
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1, 2, 3)
@@ -20,11 +20,19 @@ WEIGHT_CYCLE = (1, 2, 3)
 def cyclic_weights(sizes: DataFrame, cycle: tuple[int, ...] = WEIGHT_CYCLE) -> DataFrame:
     """Give sources in code point order, null last, the weights of ``cycle`` in turn.
 
-    The window orders the table of sources, one row each, never the documents.
+    Sources are sorted over many tasks. A source's place is its place in its
+    partition after the sources of all earlier ones; the window adds up one row
+    per partition.
     """
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    at = F.monotonically_increasing_id()  # the partition's number above 33 bits for the row in it
+    placed = (checkpointed(sizes.orderBy(F.col("source").asc_nulls_last()))
+              .withColumn("_part", F.shiftright(at, 33)).withColumn("_row", at.bitwiseAND((1 << 33) - 1)))
+    before = F.sum(F.count(F.lit(1))).over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy("_part").agg(F.coalesce(before, F.lit(0)).alias("_before"))
     weights = F.array(*[F.lit(float(w)) for w in cycle])
-    return sizes.withColumn("weight", F.element_at(weights, (place % len(cycle) + 1).cast("int")))
+    place = (F.col("_before") + F.col("_row")) % len(cycle) + 1
+    return (placed.join(starts, "_part").withColumn("weight", F.element_at(weights, place.cast("int")))
+            .select(*sizes.columns, "weight"))
 
 
 def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -55,11 +63,14 @@ def source_targets(weighted: DataFrame, max_repeats: float = MAX_REPEATS) -> Dat
 
 
 def _rates(sized: DataFrame, weights, max_repeats: float) -> DataFrame:
-    """Per source: ``_source``, ``source_size``, ``target`` and ``_rate``."""
+    """Per source: ``_source``, ``source_size``, ``target`` and ``_rate``.
+
+    Stored as a table of known size, so Spark sends it to the documents only if it is small.
+    """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return source_targets(weights(sizes), max_repeats).select(
-        F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate"))
+    return stored(source_targets(weights(sizes), max_repeats).select(
+        F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate")))
 
 
 def _copies(seed: int) -> Column:
@@ -90,8 +101,7 @@ def mix(docs: DataFrame, weights=cyclic_weights, max_repeats: float = MAX_REPEAT
     """
     sized = docs.select("source", word_count(F.col("text")).alias("size"))
     rates = _rates(sized, weights, max_repeats).select("_source", "_rate")
-    # One row per source goes to the documents, so that their texts aren't moved.
-    return (docs.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("_source")))
+    return (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), _copies(seed))))
             .select(*docs.columns))
 

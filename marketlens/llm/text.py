@@ -37,12 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the shared folder in ``spark.checkpoint.dir``; a temporary one only where none is set."""
+    """Use the shared folder in ``spark.checkpoint.dir``. Without it, only a local session gets a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir():
         return
-    context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                             or tempfile.mkdtemp(prefix="marketlens-"))
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="marketlens-"))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -209,6 +209,27 @@ def test_source_mixing(spark):
     assert source_mixing.mix(docs).count() == sum(r.copies for r in plan)
 
 
+def test_targets_of_many_sources_equal_a_plain_version(spark):
+    names = [f"{c}{i}" for c in ("a", "Z", "é", "\U0001F600") for i in range(40)] + [None]
+    sizes = {name: 1 + (i * i * 37) % 5000 for i, name in enumerate(names)}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint").repartition(7)
+    order = sorted(names, key=lambda s: (s is None, s or ""))
+    weights = {name: (1, 2, 3)[i % 3] for i, name in enumerate(order)}
+    weighted = source_mixing.cyclic_weights(table)
+    assert {r.source: r.weight for r in weighted.collect()} == weights
+    full = set()
+    while True:
+        share = ((sum(sizes.values()) - sum(3 * sizes[s] for s in full))
+                 / sum(w for s, w in weights.items() if s not in full))
+        over = {s for s in names if s not in full and weights[s] * share > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    assert full
+    for r in source_mixing.source_targets(weighted).collect():
+        assert r.target == pytest.approx(3 * sizes[r.source] if r.source in full else weights[r.source] * share)
+
+
 def test_source_mixing_without_words(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, " \n", None)], "doc_id long, text string, source string")
     assert [(r.target, r.copies) for r in source_mixing.repetition_plan(docs).collect()] == [(0, 0)] * 3
