@@ -26,7 +26,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "daily_item_revenue", data_dir)
+    work = _work(spark, "daily_revenue_by_order", data_dir)
     ST.run_bucketed_sales(spark, data_dir, work, "day", reviews=False)
     return ST.daily_revenue_view(ST.latest_snapshot(spark, work))
 

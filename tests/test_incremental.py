@@ -87,6 +87,20 @@ def test_streams_read_tables_stored_as_folders(spark, odd):
     _same(ST.status_counts_view(ST.latest_snapshot(spark, f"{land}/state")), pr.order_status_summary(spark, odd))
 
 
+@pytest.mark.parametrize("batch_size, batches", [(ST.BATCH_SIZE, 1), (1, 6)])
+def test_stream_batches_follow_size_not_files(spark, odd, batch_size, batches):
+    land, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    files = {t: f"{t}-*.parquet" for t in TABLES}
+    for table in TABLES:
+        _land(odd, land, table, 6, range(6))
+    ST.run_bucketed_sales(spark, land, f"{work}/m", "month", files, batch_size=batch_size)
+    ST.run_status_counts(spark, land, f"{work}/s", files["market_orders"], batch_size)
+    _same(ST.monthly_sales_view(ST.latest_snapshot(spark, f"{work}/m")), pr.monthly_sales(spark, odd))
+    _same(ST.status_counts_view(ST.latest_snapshot(spark, f"{work}/s")), pr.order_status_summary(spark, odd))
+    for job in "ms":
+        assert len([f for f in os.listdir(f"{work}/{job}/snapshots") if f.startswith("batch_id=")]) == batches
+
+
 def test_master_refresh_takes_up_new_rows(spark, odd):
     whole = MarketTables(spark, odd)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
