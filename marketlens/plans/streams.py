@@ -20,7 +20,7 @@ def _work(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "monthly_sales", data_dir)
+    work = _work(spark, "monthly_sales_by_order", data_dir)
     ST.run_bucketed_sales(spark, data_dir, work, "month")
     return ST.monthly_sales_view(ST.latest_snapshot(spark, work))
 
