@@ -32,6 +32,6 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "order_status_counts", data_dir)
+    work = _work(spark, "status_counts", data_dir)
     ST.run_status_counts(spark, data_dir, work)
     return ST.status_counts_view(ST.latest_snapshot(spark, work))
