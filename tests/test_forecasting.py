@@ -187,6 +187,12 @@ def test_spread_series_keeps_fits_on_every_core(spark, golden):
     assert holt.count() == 40 * 3
 
 
+def test_many_short_series_share_tasks(spark):
+    few, many = (spark.range(n).select(F.col("id").alias("key")) for n in (40, 10_000))
+    assert MO.spread(few, ["key"]).rdd.getNumPartitions() == 3
+    assert MO.spread(many, ["key"]).rdd.getNumPartitions() == MO.MANY_TASKS
+
+
 # ---------------------------------------------------------------------------
 # Chosen models of any order
 
