@@ -193,6 +193,14 @@ def test_many_short_series_share_tasks(spark):
     assert MO.spread(many, ["key"]).rdd.getNumPartitions() == MO.MANY_TASKS
 
 
+def test_holt_fits_series_together_as_alone():
+    rows = np.array([[100.0 + 3 * t for t in range(20)], [0.0] * 19 + [50.0], [5.0] * 20, GOLDEN[:20]])
+    together = N.holt_fits(rows)
+    for x, fit in zip(rows, together):
+        assert fit == pytest.approx(N.holt_fit(x), rel=1e-9, abs=1e-9)
+    assert together[0]["level"] == pytest.approx(157.0) and together[0]["trend"] == pytest.approx(3.0)
+
+
 # ---------------------------------------------------------------------------
 # Chosen models of any order
 
