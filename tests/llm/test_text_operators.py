@@ -126,6 +126,34 @@ def test_near_duplicates(docs):
     assert near_duplicates.without_near_duplicates(docs).columns == docs.columns
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    # Made-up texts: one of 150 words and 200 versions of it, with some words replaced or the end cut off.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(200):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randrange(1, 9)):
+            words[place] = f"x{rng.randrange(5)}"
+        texts.append(" ".join(words[:rng.randrange(80, 150)] if i % 3 == 0 else words))
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common) and component[a] != component[b]:
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    compared = []
+    likely, on_sets = near_duplicates._likely, near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_likely", lambda pairs, *rest: compared.append(pairs.count()) or likely(pairs, *rest))
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or on_sets(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, shingle_words=4).collect()}
+    assert got == dict(enumerate(component))
+    assert 1 < len(set(component)) and sum(compared) < len(texts) ** 2 / 4
+
+
 def test_repeated_rows_are_near_duplicates(spark):
     text = "one two three four five six seven"
     rows = [(1, text), (1, text), (1, text.upper()), (2, text), (3, "other words"), (3, "other words"), (3, "more words"),
