sales_cube: move each buyer once instead of once per subtotal

Symptom: The cube shuffled several times as much data as its input tables hold.
Evidence: On 0.08 GB it wrote 386 MB and read 450 MB of shuffle. Over a third of that were buyers, copied for every subtotal to count them; items were also shuffled twice after their category was known.
Fix: Sum sales per buyer, month, state and category, bring each buyer's rows together once, and mark one row per subtotal there, so that distinct buyers add up. Items go back to their order in one shuffle, and the customer is looked up last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 437 s, shuffle 3.96 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 696 -> 512 MB; at 6 GB of input CPU 2148 -> 1167 s, shuffle 23.87 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 763 -> 520 MB; with hot keys, at 1 GB of input CPU 651 -> 427 s, shuffle 3.95 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 696 -> 512 MB.

@@ -15,7 +15,10 @@ reports sort with a full tie-break so they are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.joins import broadcast_if_small
@@ -499,39 +502,69 @@ def category_reviews(t: MarketTables, threshold: int = 100) -> DataFrame:
 def sales_cube(t: MarketTables) -> DataFrame:
     """Delivered sales by month, customer state and category, with every subtotal; a summed-up dimension is NULL.
 
-    Month, state and buyer belong to the order. Rows are therefore summed per
-    order, and per order and category, before they are grouped; orders are then
-    counted as rows, and buyers are the only distinct count.
+    Month, state and buyer belong to the order, so rows are summed per order and
+    category first. One category of each order leads: where categories are
+    summed up, the order is counted there only.
     """
     orders = t.table("market_orders", ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
                      where=_delivered())
     orders = (orders.filter(F.col("order_purchase_timestamp").isNotNull())
-              .join(t.table("customers", ["customer_id", "customer_unique_id", "customer_state"]), "customer_id", "left")
-              .select("order_id", "customer_unique_id", month_start("order_purchase_timestamp").alias("order_month"),
-                      F.coalesce("customer_state", F.lit("Unknown")).alias("customer_state")))
+              .select("order_id", "customer_id", month_start("order_purchase_timestamp").alias("order_month")))
     items = t.table("order_items", ["order_id", "order_item_id", "product_id", "price", "freight_value"])
+    leads = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    # Partitioned on order_id alone, items are summed and meet orders and reviews without another shuffle.
     by_category = (items.join(product_categories(t), "product_id", "left")
-                   .groupBy("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
-                   .agg(F.count(F.lit(1)).alias("items"),
-                        F.sum(cents("price") + cents("freight_value")).alias("cents"))
+                   .select("order_id", F.coalesce("category", F.lit("Unknown")).alias("category"),
+                           (cents("price") + cents("freight_value")).alias("cents"))
+                   .repartition("order_id")
+                   .groupBy("order_id", "category").agg(F.count(F.lit(1)).alias("items"), F.sum("cents").alias("cents"))
+                   .withColumn("leads", leads)
                    .join(orders, "order_id")
                    .join(review_summary(t.table("order_reviews", ["order_id", "review_score"])), "order_id", "left"))
-    whole = (by_category.groupBy("order_id", "order_month", "customer_state", "customer_unique_id")
-             .agg(F.sum("items").alias("items"), F.sum("cents").alias("cents"),
-                  F.first("avg_review_score").alias("avg_review_score"))
-             .withColumn("category", F.lit(None).cast("string")))
-    month, state, category = "order_month", "customer_state", "category"
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return (rows.groupingSets([[month, state, category], [month, category], [state, category], [category]],
-                                  month, state, category)
-                .agg(F.count(F.lit(1)).alias("total_orders"),
-                     F.countDistinct("customer_unique_id").alias("total_customers"),
-                     F.sum("items").alias("total_items"),
-                     (F.coalesce(F.sum("cents"), F.lit(0)) / 100.0).alias("total_revenue"),
-                     F.avg("avg_review_score").alias("avg_review_score")))
-
-    return totals(by_category).unionByName(totals(whole))
+    lead_score = F.when(F.col("leads"), F.col("avg_review_score"))
+    by_buyer = (by_category.drop("order_id")
+                .join(t.table("customers", ["customer_id", "customer_unique_id", "customer_state"]), "customer_id", "left")
+                .groupBy("customer_unique_id", "order_month",
+                         F.coalesce("customer_state", F.lit("Unknown")).alias("customer_state"), "category")
+                .agg(F.count(F.lit(1)).alias("orders"), F.count_if("leads").alias("lead_orders"),
+                     F.sum("items").alias("items"), F.sum("cents").alias("cents"),
+                     F.sum("avg_review_score").alias("scores"), F.count("avg_review_score").alias("scored"),
+                     F.sum(lead_score).alias("lead_scores"), F.count(lead_score).alias("lead_scored")))
+    sums = ("orders", "lead_orders", "items", "cents", "scores", "scored", "lead_scores", "lead_scored")
+    by_category_too = F.col("category").isNotNull()
+    return (_cube_with_buyers(by_buyer, ("order_month", "customer_state", "category"), sums)
+            .select("order_month", "customer_state", "category",
+                    F.when(by_category_too, F.col("orders")).otherwise(F.col("lead_orders")).alias("total_orders"),
+                    F.col("buyers").alias("total_customers"), F.col("items").alias("total_items"),
+                    (F.coalesce("cents", F.lit(0)) / 100.0).alias("total_revenue"),
+                    F.when(by_category_too, F.try_divide("scores", "scored"))
+                    .otherwise(F.try_divide("lead_scores", "lead_scored")).alias("avg_review_score")))
+
+
+def _cube_with_buyers(rows: DataFrame, dims: tuple[str, str, str], sums: tuple[str, ...]) -> DataFrame:
+    """Every subtotal of ``sums`` over three non-null dimensions, with the number of distinct ``buyers``.
+
+    ``rows`` holds one row per ``customer_unique_id`` and values of ``dims``. For
+    each subtotal, one row of a buyer is marked per combination of its values.
+    Marks add up, so buyers are shuffled once and not once per subtotal. A
+    subtotal and the next finer one share a sort, which makes three of them; each
+    has its own tasks, so that none keeps more than one in memory.
+    """
+    buyer = "customer_unique_id"
+    rows = rows.repartition(buyer)
+
+    def subtotals(order: tuple[str, ...], sizes: tuple[int, ...]) -> DataFrame:
+        firsts = {f"first_{n}": F.row_number().over(Window.partitionBy(buyer, *order[:n]).orderBy(*order[n:])) == 1
+                  for n in sizes if n < len(order)}
+        buyers = {n: F.count(F.when(F.col(f"first_{n}"), F.col(buyer)) if n < len(order) else buyer) for n in sizes}
+        kept = reduce(add, [F.col(d).isNotNull().cast("int") for d in dims])
+        return (rows.withColumns(firsts).groupingSets([list(order[:n]) for n in sizes], *dims)
+                .agg(*[F.sum(c).alias(c) for c in sums], *[count.alias(f"buyers_{n}") for n, count in buyers.items()])
+                .select(*dims, *sums, F.coalesce(*[F.when(kept == n, F.col(f"buyers_{n}")) for n in sizes]).alias("buyers")))
+
+    a, b, c = dims
+    return (subtotals((c, a, b), (0, 1, 2, 3)).unionByName(subtotals((a, b, c), (1, 2)))
+            .unionByName(subtotals((b, c, a), (1, 2))))
 
 
 def product_categories(t: MarketTables) -> DataFrame:

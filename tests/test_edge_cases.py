@@ -1,6 +1,7 @@
 """Hand-built tables with worked-out answers for the rules that differ between reports."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -256,3 +257,36 @@ def test_executive_measures(spark):
     assert [r["value"] for r in R.kpi_executive(M.master_table(t)).collect()] == [3, 2, 2, 2, 4, 36, 12, 3.5]
     assert [r["value"] for r in R.kpi_executive(M.master_table(frames(spark))).collect()] == [
         0, 0, 0, 0, 0, None, None, None]
+
+
+def test_cube_counts_orders_and_buyers_once_per_subtotal(spark):
+    """One buyer with accounts in two states, an order of two categories and an account without a customers row."""
+    january, february = "2021-01-05 10:00:00", "2021-02-05 10:00:00"
+    t = frames(
+        spark,
+        market_orders=[order("o1", "a1", bought=january), order("o1", "a1", bought=january), order("o2", "a2", bought=january),
+                       order("o3", "a1", bought=february), order("o4", "gone", bought=february), order("o5", "b1", bought=february)],
+        order_items=[item("o1", 1, product="toy"), item("o1", 1, product="toy"), item("o1", 2, product="toy"),
+                     item("o1", 3, product="pen"), item("o2", product="toy"), item("o3", price=None), item("o4", product="toy")],
+        order_reviews=[{"order_id": "o1", "review_id": "r1", "review_score": 5},
+                       {"order_id": "o1", "review_id": "r2", "review_score": 4},
+                       {"order_id": "o2", "review_id": "r3", "review_score": 1}],
+        customers=[customer("a1", "A", "SP"), customer("a2", "A", "RJ"), customer("b1", "B", "SP")],
+        products=[{"product_id": "toy", "product_category_name": "toys"}, {"product_id": "pen", "product_category_name": "pens"}])
+    cube = R.sales_cube(t)
+    rows = cube.collect()
+    got = {(r.order_month and r.order_month.month, r.customer_state, r.category): tuple(r)[3:] for r in rows}
+    assert len(got) == len(rows) == 27
+    assert got[None, None, None] == (4, 1, 6, 60.0, 2.75)
+    assert got[1, None, None] == (2, 1, 4, 48.0, 2.75)
+    assert got[2, None, None] == (2, 1, 2, 12.0, None)
+    assert got[None, "SP", None] == (2, 1, 4, 36.0, 4.5)
+    assert got[None, "Unknown", None] == got[2, "Unknown", "toys"] == (1, 0, 1, 12.0, None)
+    assert got[None, None, "toys"] == (3, 1, 4, 48.0, 2.75)
+    assert got[1, None, "toys"] == (2, 1, 3, 36.0, 2.75)
+    assert got[None, "SP", "pens"] == got[1, "SP", "pens"] == (1, 1, 1, 12.0, 4.5)
+    assert got[2, "SP", "Unknown"] == (1, 1, 1, 0.0, None)
+    # Buyers aren't copied for each subtotal before they are shuffled.
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*spark_grouping_id[^)]*customer_unique_id", plan)
+    assert R.sales_cube(frames(spark)).count() == 0
