@@ -19,7 +19,7 @@ from marketlens.plans import reports as pr
 from marketlens.sources.tables import MarketTables
 from marketlens.streaming import sales as ST
 
-from helpers import normalise, sort_key
+from helpers import frames, normalise, sort_key
 
 TABLES = ("market_orders", "order_items", "order_reviews")
 
@@ -166,3 +166,12 @@ def test_time_text_with_a_line_break_is_no_time(spark):
 def test_constant_series_has_no_autocorrelation(spark):
     rows = spark.createDataFrame([("a", i, 7.3) for i in range(12)], "k string, period int, value double")
     assert all(r.acf is None for r in acf(rows, ["k"]).collect())
+
+
+def test_stream_rows_are_narrow_before_they_are_shuffled(spark):
+    """Repeats are dropped over buckets, and not over the status and time text these are made from."""
+    t = frames(spark, market_orders=[{"order_id": "o", "order_status": "delivered", "order_purchase_timestamp": "2020-01-05 10:00:00"}] * 2)
+    events = ST.order_events(t.raw("market_orders"), t.raw("order_items"), t.raw("order_reviews"))
+    plan = ST.order_deltas(events, "month")._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(bucket" in plan
+    assert "first(purchase" not in plan and "first(order_status" not in plan
