@@ -10,9 +10,10 @@ is stopped while it computes leaves the last export as it was.
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.operators import customers as C
 from marketlens.operators import facts as M
@@ -32,17 +33,22 @@ def _stored_master(t: MarketTables, scratch: str) -> DataFrame:
     return t.spark.read.parquet(f"{scratch}/_master")
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], scratch: str, out_dir: str) -> DataFrame:
+def publish(spark: SparkSession, tables: dict[str, DataFrame], scratch: str, out_dir: str,
+            unordered: Container[str] = ()) -> DataFrame:
     """Work out all ``tables``, then replace their CSV folders in ``out_dir``; return the row counts.
 
-    Rows keep the order of their table.
+    Rows keep the order of their table. Tables named in ``unordered`` have none, so they aren't sorted.
     """
-    for name, df in tables.items():
-        df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{scratch}/{name}")
+    placed = {name: df if name in unordered else df.withColumn("_row", F.monotonically_increasing_id())
+              for name, df in tables.items()}
+    for name, df in placed.items():
+        df.write.parquet(f"{scratch}/{name}")
     written = []
-    for name, df in tables.items():
-        ready = spark.read.schema(StructType([*df.schema, StructField("_row", LongType())])).parquet(f"{scratch}/{name}")
-        written.append((name, write_csv(ready.orderBy("_row").drop("_row"), f"{out_dir}/{name}")))
+    for name, df in placed.items():
+        ready = spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+        if name not in unordered:
+            ready = ready.orderBy("_row").drop("_row")
+        written.append((name, write_csv(ready, f"{out_dir}/{name}")))
     return spark.createDataFrame(written, "export_name string, row_count bigint")
 
 
@@ -75,7 +81,7 @@ def export_dashboard(t: MarketTables, scratch: str, out_dir: str) -> DataFrame:
         "rfm_segment_counts": C.rfm_segment_counts(segments),
         "rfm_segment_summary": C.rfm_segment_summary(segments),
     }
-    return publish(t.spark, tables, scratch, out_dir)
+    return publish(t.spark, tables, scratch, out_dir, unordered={"rfm_segments"})
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def export_extracts(t: MarketTables, scratch: str, out_dir: str) -> DataFrame:
         "monthly_cancellations": R.monthly_cancellations(
             t.table("market_orders", ["order_id", "order_status", "order_purchase_timestamp"])),
     }
-    return publish(t.spark, tables, scratch, out_dir)
+    return publish(t.spark, tables, scratch, out_dir, unordered={"rfm_segments"})
 
 
 def export_eda_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from marketlens.plans import forecasting as pf
 from marketlens.plans import quality as pq
 from marketlens.plans import reports as pr
 from marketlens.session import dataset_dir, job_dir
+from marketlens.sources.files import write_csv
 from marketlens.sources.tables import MarketTables
 
 
@@ -24,6 +25,19 @@ def _read(folder):
     return rows
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of each CSV folder that a test writes."""
+    found = {}
+
+    def write(df, path):
+        found[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write_csv(df, path)
+
+    monkeypatch.setattr(pe, "write_csv", write)
+    return found
+
+
 def test_dashboard_folders_equal_their_reports(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     written = {r.export_name: r.row_count
@@ -63,6 +77,25 @@ def test_a_failed_export_leaves_the_old_folders(spark, tmp_path):
     assert _read(tmp_path / "out" / "a") == []
 
 
+def test_only_tables_with_an_order_are_sorted(spark, tmp_path, plans):
+    tables = {"ranked": spark.range(50).orderBy(F.desc("id")), "loose": spark.range(50).withColumn("text", F.lit(None).cast("string"))}
+    written = dict(pe.publish(spark, tables, f"{tmp_path}/scratch", f"{tmp_path}/out", unordered={"loose"}).collect())
+    assert written == {"ranked": 50, "loose": 50}
+    assert "Sort" in plans["ranked"] and "Exchange" not in plans["loose"] and "Sort" not in plans["loose"]
+    assert [int(r["id"]) for r in _read(tmp_path / "out" / "ranked")] == [*range(49, -1, -1)]
+    loose = _read(tmp_path / "out" / "loose")
+    assert sorted(int(r["id"]) for r in loose) == [*range(50)] and {*loose[0]} == {"id", "text"}
+
+
+def test_the_dashboard_export_sorts_no_segments(spark, data_root, tmp_path, plans):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pe.export_dashboard(MarketTables(spark, data_dir), f"{tmp_path}/scratch", str(tmp_path))
+    assert "Exchange" not in plans["rfm_segments"]
+    want = {r.customer_unique_id: r.customer_segment for r in pc.rfm_segments(spark, data_dir).collect()}
+    rows = _read(tmp_path / "rfm_segments")
+    assert len(rows) == len(want) and {r["customer_unique_id"]: r["customer_segment"] for r in rows} == want
+
+
 def test_forecast_folders_equal_their_queries(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     written = dict(pe.export_forecast_tables(spark, data_dir).collect())
